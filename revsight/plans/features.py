@@ -213,3 +213,75 @@ def _stage_path(spark: SparkSession, transform_path: str, tag: str, index: int)
     if not match:
         raise FileNotFoundError(f"stage {index} missing under {base}")
     return f"{base}/{match[0]}"
+
+
+# --- dataset-level jobs ----------------------------------------------------
+
+def _tables(spark: SparkSession, root: str):
+    from revsight.sources import ReviewTables
+    return ReviewTables(spark, root)
+
+
+def dataset_review_features(spark: SparkSession, root: str, min_df: int = DEFAULT_MIN_DF) -> DataFrame:
+    t = _tables(spark, root)
+    return review_features(t.reviews(), t.users(), min_df)
+
+
+def store_config(spark: SparkSession, **overrides) -> FeatureJobConfig:
+    """A training-store configuration in fresh folders under the session's
+    checkpoint folder (for runs that have no store of their own)."""
+    from revsight.session import scratch_path
+    base = scratch_path(spark, "feature-store")
+    raw = {"output_path": f"{base}/features", "tag": "reviews", "transform_path": f"{base}/transforms"}
+    raw.update(overrides)
+    return FeatureJobConfig.from_dict(raw)
+
+
+def dataset_train_store(spark: SparkSession, root: str, cfg: FeatureJobConfig | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    return train_feature_store(spark, t.reviews(), t.users(), cfg or store_config(spark))
+
+
+def fit_transforms_only(spark: SparkSession, reviews: DataFrame, users: DataFrame,
+                        cfg: FeatureJobConfig) -> PipelineModel:
+    """Fit (or reuse) the transform tag of a training configuration without
+    writing features."""
+    store = TransformStore(spark, cfg.transform_path)
+    params = {"min_df": cfg.min_df}
+    if store.exists(cfg.transform_tag):
+        return store.load(cfg.transform_tag, params)
+    derived = derive(_select_rows(reviews, cfg), users, keep=("split",))
+    model = fit_transforms(derived.where(F.col("split") == "train"), cfg.min_df)
+    store.save(cfg.transform_tag, model, params)
+    return store.load(cfg.transform_tag)
+
+
+def dataset_fit_and_save(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    cfg = store_config(spark)
+    fit_transforms_only(spark, t.reviews(), t.users(), cfg)
+    return describe_transforms(spark, cfg.transform_path, cfg.transform_tag)
+
+
+def dataset_inference_store(spark: SparkSession, root: str) -> DataFrame:
+    """Train the store (fitting transforms on its train split), then apply
+    the saved transforms to the review feed as the 'general' split."""
+    t = _tables(spark, root)
+    cfg = store_config(spark)
+    fit_transforms_only(spark, t.reviews(), t.users(), cfg)
+    return inference_feature_store(spark, t.review_feed(), t.users(), cfg.output_path, "feed",
+                                   cfg.transform_path, cfg.transform_tag)
+
+
+def dataset_read_split(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
+    cfg = store_config(spark)
+    dataset_train_store(spark, root, cfg)
+    return feature_store.read_split(spark, cfg.output_path, cfg.tag, split)
+
+
+def impute_new_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Fill missing values of feed reviews with means fitted on the dump."""
+    t = _tables(spark, root)
+    fitted = imputer(IMPUTED_COLUMNS).fit(derive(t.reviews(), t.users()).select(*IMPUTED_COLUMNS))
+    feed = derive(t.review_feed(), t.users(), labelled=False)
+    return fitted.transform(feed).select("review_id", *IMPUTED_COLUMNS)

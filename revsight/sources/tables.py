@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revsight.session import HadoopFS
 from revsight.sources.schemas import FEEDBACK_SCHEMAS
 
 
@@ -54,4 +55,8 @@ class ReviewTables:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         path = self.path(name)
+        if not HadoopFS(self.spark, path).is_dir(path):
+            # The file source reads folders or globs; a single-file table is
+            # read through a glob that matches only that file.
+            path = path[:-1] + "[" + path[-1] + "]"
         return reader.json(path) if self.fmt == "json" else reader.parquet(path)
