@@ -106,7 +106,8 @@ def bin_index(v: Column, lo: float, hi: float, n: int) -> Column:
     if hi == lo:
         return F.when(v.isNotNull(), F.lit(1))
     b = F.floor((v - F.lit(lo)) * F.lit(float(n)) / F.lit(hi - lo)).cast("int") + 1
-    return F.least(b, F.lit(n))
+    # least() skips NULL, so missing values are kept out explicitly.
+    return F.when(v.isNotNull(), F.least(b, F.lit(n)))
 
 
 def bin_edge(lo: float, hi: float, n: int, i: Column) -> Column:
