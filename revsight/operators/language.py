@@ -54,27 +54,28 @@ def _vote(w: Column, lists: dict[str, list[str]]) -> Column:
     return F.greatest(*scored) if len(scored) > 1 else scored[0]
 
 
+def _bind(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once: the value is bound as a
+    lambda variable, so optimiser rewrites (such as pushing a filter on the
+    result below a projection) cannot duplicate its computation."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def detect_language(text: Column | str, lists: dict[str, list[str]] | None = None) -> Column:
     """Language code of a text by stop-word vote; 'und' when no stop word of
-    any candidate occurs (NULL and empty texts included). Prefer
-    :func:`with_language` on whole tables: it computes the word array once."""
+    any candidate occurs (NULL and empty texts included). The text is split
+    once per row."""
     lists = lists or stop_words()
-    best = _vote(words(text), lists)
     t = F.col(text) if isinstance(text, str) else text
-    return (F.when(t.isNull() | (best.getField("hits") == 0), F.lit(UNDETERMINED))
-            .otherwise(best.getField("code")))
+    code = _bind(words(t), lambda w: _bind(
+        _vote(w, lists), lambda b: F.when(b["hits"] == 0, F.lit(UNDETERMINED)).otherwise(b["code"])))
+    return F.when(t.isNull(), F.lit(UNDETERMINED)).otherwise(code)
 
 
 def with_language(df: DataFrame, text: str = "text", out: str = "lang",
                   lists: dict[str, list[str]] | None = None) -> DataFrame:
-    """Adds the detected language code. The word array and the winning vote
-    are separate projections, so the text is split once per row."""
-    lists = lists or stop_words()
-    staged = (df.withColumn("_words", F.when(F.col(text).isNotNull(), words(text)))
-                .withColumn("_vote", _vote(F.col("_words"), lists)))
-    return (staged.withColumn(out, F.when(F.col("_words").isNull() | (F.col("_vote.hits") == 0),
-                                          F.lit(UNDETERMINED)).otherwise(F.col("_vote.code")))
-                  .drop("_words", "_vote"))
+    """Adds the detected language code."""
+    return df.withColumn(out, detect_language(text, lists))
 
 
 def filter_language(df: DataFrame, language: str = "en", sample_rate: float = 1.0,

@@ -13,16 +13,23 @@ from revsight.session import HadoopFS
 from revsight.sources.schemas import FEEDBACK_SCHEMAS
 
 
+# Tables whose rows carry review text: the per-row work on them is heavy
+# enough to be worth spreading over all cores.
+TEXT_TABLES = ("reviews", "review_feed")
+
+
 class ReviewTables:
     """The raw tables of one dataset: ``reviews``, ``users``, ``review_feed``,
     ``review_langs`` and ``predictions``."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 spread_small_inputs: bool = True):
         if fmt not in ("parquet", "json"):
             raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'json'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.spread_small_inputs = spread_small_inputs
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
@@ -31,8 +38,20 @@ class ReviewTables:
         schema = FEEDBACK_SCHEMAS[name]
         reader = self.spark.read.schema(schema)
         if self.fmt == "json":
-            return reader.option("mode", "PERMISSIVE").json(self.path(name))
-        return reader.parquet(self.path(name))
+            df = reader.option("mode", "PERMISSIVE").json(self.path(name))
+        else:
+            df = reader.parquet(self.path(name))
+        return self._spread(df) if self.spread_small_inputs and name in TEXT_TABLES else df
+
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan that yields fewer splits than half the cores (a small
+        table stored as one row group) over all cores, so the per-row text
+        work runs in parallel. Large inputs have many splits and are left
+        untouched, so they pay no extra shuffle."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() * 2 < cores:
+            return df.repartition(cores)
+        return df
 
     def reviews(self) -> DataFrame:
         return self.read("reviews")
