@@ -72,6 +72,20 @@ def row_blocks(offsets: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[
         lo = hi
 
 
+def byte_sums(buf: np.ndarray) -> np.ndarray:
+    """Running sums from which the hash of any run of bytes follows."""
+    up, _ = _power_tables(len(buf))
+    sums = np.zeros(len(buf) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[buf] * up[:len(buf)], out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from ``start`` up to ``end``; equal runs have equal hashes wherever they stand."""
+    _, down = _power_tables(len(sums) - 1)
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 @dataclass
 class Words:
     """Words of some texts in order: byte spans, 64-bit hashes and the row of each;
@@ -86,8 +100,7 @@ class Words:
 
     def stems(self, size: int) -> np.ndarray:
         """Hashes of the first ``size`` bytes of each word; a word that is no longer has its own hash."""
-        _, down = _power_tables(len(self.sums) - 1)
-        return mix((self.sums[np.minimum(self.end, self.start + size)] - self.sums[self.start]) * down[self.start])
+        return run_hashes(self.sums, self.start, np.minimum(self.end, self.start + size))
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> Words:
@@ -105,10 +118,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = S
     closes = inside.copy()
     closes[:-1] &= ~inside[1:] | edge[1:n]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _power_tables(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[buf] * up[:n], out=sums[1:])
-    h = mix((sums[end] - sums[start]) * down[start])
+    sums = byte_sums(buf)
+    h = run_hashes(sums, start, end)
     first = np.searchsorted(start, rel)
     row = np.repeat(np.arange(len(rel) - 1), np.diff(first))
     return Words(start, end, h, row, first, sums)
