@@ -60,17 +60,17 @@ def common_elements(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def compare(path: int, blocks: np.ndarray, sets: list[np.ndarray], paths: list[np.ndarray],
+def compare(path: int, blocks: np.ndarray | None, sets: list[np.ndarray], paths: list[np.ndarray],
             threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each set of a bucket, and the first set of its linked group.
 
     ``paths`` has all buckets of each set: a pair that meets in several ones is
-    counted in the first. Where two blocks are compared, pairs within one are left out."""
+    counted in the first. With ``blocks``, pairs within one block are left out."""
     size = np.array([len(s) for s in sets], np.float32)
     common = common_elements(sets)
     alike = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-3
     np.fill_diagonal(alike, False)
-    if blocks.min() != blocks.max():
+    if blocks is not None:
         alike &= blocks[:, None] != blocks[None, :]
     counted = alike
     earlier = [p[p < path] for p in paths]
@@ -240,7 +240,7 @@ def _links(key: tuple | None, members: dict, threshold: float) -> list[tuple[int
     if key is None or len(members) < 2:
         return []
     ids = sorted(members)
-    counted, group = compare(key[0], np.array([members[i][0] for i in ids]) if key[1] != key[2] else np.zeros(len(ids)),
+    counted, group = compare(key[0], np.array([members[i][0] for i in ids]) if key[1] != key[2] else None,
                              [members[i][1] for i in ids], [members[i][2] for i in ids], threshold)
     return [(i, ids[g], int(c)) for i, g, c in zip(ids, group, counted) if c or ids[g] != i]
 
