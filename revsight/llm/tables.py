@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsight.session import scratch_path
+from revsight.session import staged
+
+__all__ = ["corpus_table", "fresh_name", "in_holdout", "labelled_sample", "staged"]
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,15 +16,6 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint folder and
-    read it back: later steps neither compute it again nor depend on the
-    executors that did."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
