@@ -65,60 +65,18 @@ def prefix_users(users: DataFrame, matched_flag: bool = False) -> DataFrame:
     return users.select("user_id", *[F.col(c).alias(f"user_{c}") for c in USER_ATTRIBUTES], *flag)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.002,
-             max_keys: int = 500) -> list:
-    """Keys holding at least ``min_share`` of the rows of ``df``.
-
-    A count per key with map-side partial aggregation; at most
-    ``1 / min_share`` keys can qualify, and ``max_keys`` caps what is brought
-    back, so the list has a proven size bound."""
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(2, int(total * min_share))
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= threshold)
-            .orderBy(F.desc("count"), key).limit(max_keys).collect())
-    return [r[0] for r in rows]
-
-
-def salted_left_join(left: DataFrame, right: DataFrame, key: str,
-                     hot: list, salt_buckets: int, salt_from: Column) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING ``key`` with hot keys spread out.
-
-    Left rows of a hot key pick one of ``salt_buckets`` salts from
-    ``salt_from`` (a deterministic column); right rows of a hot key are copied
-    once per salt. Other keys keep salt 0. The result equals the plain left
-    join, row for row."""
-    if not hot or salt_buckets <= 1:
-        return left.join(right, key, "left")
-    is_hot_l = F.col(key).isin(hot)
-    left_s = left.withColumn(
-        "_salt", F.when(is_hot_l, F.pmod(F.xxhash64(salt_from), F.lit(salt_buckets)))
-        .otherwise(F.lit(0)).cast("int"))
-    right_s = right.withColumn(
-        "_salt", F.explode(F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                           .otherwise(F.array(F.lit(0)))))
-    return left_s.join(right_s, [key, "_salt"], "left").drop("_salt")
-
-
-def enrich_reviews(reviews: DataFrame, users: DataFrame, salt_buckets: int = 16,
-                   hot_share: float | None = 0.002, keep: tuple[str, ...] = (),
+def enrich_reviews(reviews: DataFrame, users: DataFrame, keep: tuple[str, ...] = (),
                    matched_flag: bool = False) -> DataFrame:
     """Left join of reviews to their authors.
 
     Every review is kept; reviews with a NULL or unknown author get NULL
     ``user_`` columns, and an author listed twice doubles its reviews. Column
     order: ``user_id, stars, useful_votes, text, date, review_id`` and the
-    eleven ``user_`` attributes. Set ``hot_share=None`` to skip hot-key
-    salting and leave skew to adaptive query execution. ``keep`` names extra
-    review columns to carry through; ``matched_flag`` adds boolean
-    ``matched`` (whether an author row was found)."""
-    r = project_reviews(reviews, keep=keep)
-    u = prefix_users(users, matched_flag)
-    hot = hot_keys(r, "user_id", hot_share) if hot_share else []
-    joined = salted_left_join(r, u, "user_id", hot, salt_buckets,
-                              F.col("review_id"))
+    eleven ``user_`` attributes. ``keep`` names extra review columns to carry
+    through; ``matched_flag`` adds boolean ``matched`` (whether an author row
+    was found). Adaptive execution splits the reviews of very active authors,
+    and those without an author, over several tasks."""
+    joined = project_reviews(reviews, keep=keep).join(prefix_users(users, matched_flag), "user_id", "left")
     flag = [F.coalesce(F.col("user_matched"), F.lit(False)).alias("matched")] if matched_flag else []
     return joined.select(*ENRICHED_COLUMNS, *keep, *flag)
 

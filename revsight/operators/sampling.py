@@ -13,8 +13,6 @@ thousand bin counts, and only the final handful of boundary rows is ranked.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,29 +154,22 @@ def validation_holdout(df: DataFrame, fraction: float = 0.9, key: str = "review_
                   .drop("_selected"))
 
 
-def sample_complement(df: DataFrame, sample: DataFrame, key: str = "review_id",
-                      broadcast_limit: int = 2_000_000) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``sample``. The sample of an
-    exact draw has a known size; it is broadcast only below
-    ``broadcast_limit`` rows."""
+def sample_complement(df: DataFrame, sample: DataFrame, key: str = "review_id") -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``sample``."""
     keys = sample.select(key).where(F.col(key).isNotNull()).distinct()
-    if sample.count() <= broadcast_limit:
-        keys = F.broadcast(keys)
     return df.join(keys, key, "left_anti")
 
 
 def stratified_folds(df: DataFrame, label: str = "label", k: int = 5,
                      key: str = "review_id", seed: int = SEED,
-                     rows_per_shard: int = 1_000_000) -> DataFrame:
+                     shards: int = 256) -> DataFrame:
     """Adds ``fold`` in 0..k-1, with fold sizes of each label equal to within
     one row.
 
-    Rows are spread over hash shards so that no window holds more than about
-    ``rows_per_shard`` rows; within a (label, shard) group rows are numbered
+    Rows are spread over ``shards`` hash shards, so that no window holds all
+    rows of a label; within a (label, shard) group rows are numbered
     by the keyed draw, and each group starts where the previous group of the
     same label stopped, counting modulo k."""
-    n = df.count()
-    shards = max(1, math.ceil(n / rows_per_shard))
     ordered = (df.withColumn("_fk", row_selection_key(df, key, "fold", seed))
                  .withColumn("_shard", F.pmod(F.col("_fk"), F.lit(shards)).cast("int")))
     sizes = ordered.groupBy(label, "_shard").count()
@@ -190,6 +181,6 @@ def stratified_folds(df: DataFrame, label: str = "label", k: int = 5,
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("count")
     w = Window.partitionBy(label, "_shard").orderBy("_fk")
     numbered = ordered.withColumn("_rn", F.row_number().over(w))
-    out = numbered.join(F.broadcast(offsets), [label, "_shard"], "left")
+    out = numbered.join(offsets, [label, "_shard"], "left")
     return (out.withColumn("fold", F.pmod(F.col("_start") + F.col("_rn") - 1, F.lit(k)).cast("int"))
                .drop("_fk", "_shard", "_rn", "_start"))

@@ -77,15 +77,12 @@ def term_document_frequency(df: DataFrame, min_df: int = DEFAULT_MIN_DF,
 
 
 def tfidf_terms(df: DataFrame, min_df: int = DEFAULT_MIN_DF, text: str = "text",
-                keep: tuple[str, ...] = ("review_id",),
-                broadcast_terms: int = 2_000_000) -> DataFrame:
+                keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """Exact term-level TF-IDF: (keep..., term, count, tfidf) for each row's
-    terms that reach ``min_df``. The vocabulary is broadcast when it has at
-    most ``broadcast_terms`` terms; otherwise the join shuffles by term and
-    adaptive execution splits the partitions of very common terms."""
+    terms that reach ``min_df``. Adaptive execution
+    picks the join from the measured size of the vocabulary and splits the
+    partitions of very common terms."""
     vocab = term_document_frequency(df, min_df, text).select("term", "idf")
-    if vocab.count() <= broadcast_terms:
-        vocab = F.broadcast(vocab)
     tc = term_counts(df, keep, text)
     return (tc.join(vocab, "term", "inner")
               .select(*keep, "term", "count", (F.col("count") * F.col("idf")).alias("tfidf")))

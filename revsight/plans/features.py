@@ -28,7 +28,7 @@ from revsight.operators.prepare import (FEATURE_COLUMNS, IMPUTED_COLUMNS, cast_s
 from revsight.operators.sampling import SEED, sample_fraction, split_column
 from revsight.operators.text import DEFAULT_MIN_DF, hashing_tf
 from revsight.sources import feature_store
-from revsight.session import HadoopFS
+from revsight.session import HadoopFS, staged
 from revsight.sources.transform_store import TransformStore
 
 
@@ -143,8 +143,8 @@ def train_feature_store(spark: SparkSession, reviews: DataFrame, users: DataFram
     store = TransformStore(spark, cfg.transform_path)
     params = {"min_df": cfg.min_df}
 
-    rows = _select_rows(reviews, cfg)
-    derived = derive(rows, users, keep=("split",))
+    # Selected and joined once; fitting and writing both read the result.
+    derived = staged(derive(_select_rows(reviews, cfg), users, keep=("split",)), "selected-reviews")
     if store.exists(cfg.transform_tag):
         model = store.load(cfg.transform_tag, params)
     else:
@@ -154,8 +154,8 @@ def train_feature_store(spark: SparkSession, reviews: DataFrame, users: DataFram
         store.save(cfg.transform_tag, model, params)
         model = store.load(cfg.transform_tag)
     out = apply_transforms(model, derived, keep=("split",))
-    path = feature_store.write_features(out, cfg.output_path, cfg.tag)
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS, "split")
+    feature_store.write_features(out, cfg.output_path, cfg.tag)
+    return feature_store.read_all(spark, cfg.output_path, cfg.tag).select(*FEATURE_COLUMNS, "split")
 
 
 def inference_feature_store(spark: SparkSession, reviews: DataFrame, users: DataFrame,
@@ -167,8 +167,8 @@ def inference_feature_store(spark: SparkSession, reviews: DataFrame, users: Data
     feature_store.refuse_existing_tag(spark, output_path, tag)
     model = TransformStore(spark, transform_path).load(transform_tag)
     out = features_with_model(model, reviews, users).withColumn("split", F.lit("general"))
-    path = feature_store.write_features(out, output_path, tag)
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS, "split")
+    feature_store.write_features(out, output_path, tag)
+    return feature_store.read_all(spark, output_path, tag).select(*FEATURE_COLUMNS, "split")
 
 
 def features_with_model(model: PipelineModel, reviews: DataFrame, users: DataFrame,

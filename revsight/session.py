@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,6 +46,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/revsight/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and
+    read it back: later steps neither compute it again nor depend on the
+    executors that did."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class HadoopFS:
     """Thin access to the Hadoop FileSystem of a path (local, HDFS, s3a, ...)."""
 
@@ -70,6 +79,11 @@ class HadoopFS:
             return []
         return sorted(s.getPath().getName() for s in self.fs.listStatus(self._p(path)))
 
+    def rename(self, path: str, to: str) -> None:
+        """Give a path that this process wrote in the same run its final name."""
+        if not self.fs.rename(self._p(path), self._p(to)):
+            raise OSError(f"can't rename {path} to {to}")
+
     def mkdirs(self, path: str) -> None:
         self.fs.mkdirs(self._p(path))
 

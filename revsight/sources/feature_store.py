@@ -1,10 +1,11 @@
 """The versioned feature store: Parquet under ``<output_path>/<tag>``, one
-Hive-style folder per split (``split=train``, ``split=test``,
-``split=general``), so a reader of one split prunes the others at planning
-time. A tag is written once and never overwritten."""
+folder per split (``train``, ``test``, ``general``), so a reader of one split
+never touches the others. A tag is written once and never overwritten."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ def write_features(df: DataFrame, output_path: str, tag: str) -> str:
     """Write a table with a ``split`` column; fails if the tag exists."""
     path = tag_path(output_path, tag)
     df.write.mode("errorifexists").partitionBy("split").parquet(path)
+    fs = HadoopFS(df.sparkSession, path)
+    for name in fs.list_names(path):
+        if name.startswith("split="):
+            fs.rename(f"{path}/{name}", f"{path}/{name.removeprefix('split=')}")
     return path
 
 
@@ -37,7 +42,14 @@ def splits(spark: SparkSession, output_path: str, tag: str) -> list[str]:
     fs = HadoopFS(spark, path)
     if not fs.exists(path):
         raise FileNotFoundError(f"unknown feature tag {tag!r} under {output_path}")
-    return [n.split("=", 1)[1] for n in fs.list_names(path) if n.startswith("split=")]
+    return [n for n in fs.list_names(path) if fs.is_dir(f"{path}/{n}") and not n.startswith(("_", "."))]
+
+
+def read_all(spark: SparkSession, output_path: str, tag: str) -> DataFrame:
+    """All stored rows of a tag, with the name of their split in ``split``."""
+    path = tag_path(output_path, tag)
+    parts = [spark.read.parquet(f"{path}/{name}").withColumn("split", F.lit(name)) for name in splits(spark, output_path, tag)]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def read_split(spark: SparkSession, output_path: str, tag: str, split: str) -> DataFrame:
@@ -50,9 +62,8 @@ def read_split(spark: SparkSession, output_path: str, tag: str, split: str) -> D
     if split not in names:
         raise FileNotFoundError(f"feature tag {tag!r} has no split {split!r} (has {names})")
     if "train" in names and "test" in names:
-        train_cols = spark.read.parquet(f"{path}/split=train").schema.fieldNames()
-        test_cols = spark.read.parquet(f"{path}/split=test").schema.fieldNames()
+        train_cols = spark.read.parquet(f"{path}/train").schema.fieldNames()
+        test_cols = spark.read.parquet(f"{path}/test").schema.fieldNames()
         if train_cols != test_cols:
             raise ValueError(f"train and test columns differ: {train_cols} vs {test_cols}")
-    df = spark.read.parquet(path)
-    return df.where(F.col("split") == F.lit(split)).drop("split")
+    return spark.read.parquet(f"{path}/{split}")

@@ -5,6 +5,7 @@ from pyspark.ml.feature import HashingTF
 
 from revsight.operators.prepare import FEATURE_COLUMNS, enrich_reviews
 from revsight.plans import features
+from revsight.sources.schemas import FEEDBACK_SCHEMAS
 from tests.fixtures import small_case
 
 
@@ -40,12 +41,28 @@ def test_left_join_keeps_and_multiplies(spark):
     assert doubled.count() == 8
 
 
-def test_salted_join_equals_plain_join(spark, mid_root):
-    from revsight.sources import ReviewTables
-    t = ReviewTables(spark, mid_root)
-    salted = enrich_reviews(t.reviews(), t.users(), hot_share=0.01, salt_buckets=8)
-    plain = enrich_reviews(t.reviews(), t.users(), hot_share=None)
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+def test_join_splits_very_active_authors(spark):
+    """One author has most reviews and many have none: their rows are dealt to several tasks."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in settings}
+    reviews = spark.range(40_000).selectExpr(
+        "cast(id as string) review_id", "case when id % 4 = 0 then null when id % 4 < 3 then 'hot' else concat('u', id) end user_id",
+        "'b' business_id", "4D stars", "id useful", "0L funny", "0L cool", "md5(cast(id as string)) text", "'2020-01-01' date").repartition(8)
+    names = {f.name: f.dataType.simpleString() for f in FEEDBACK_SCHEMAS["users"]}
+    users = spark.range(500).selectExpr(*[
+        "if(id = 0, 'hot', concat('other', id)) user_id" if n == "user_id" else f"cast(1 as {t}) {n}" for n, t in names.items()])
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = enrich_reviews(reviews, users, matched_flag=True)
+        assert joined.where("matched").count() == 20_000 and joined.count() == 40_000
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_config_rejects_unknown_and_mistyped(spark):

@@ -72,7 +72,7 @@ def test_sample_fraction_keeps_keys_together(spark):
 
 def test_stratified_folds_balanced(spark):
     df = _keyed(spark, 3000)
-    folds = sampling.stratified_folds(df, "label", 5, rows_per_shard=100)
+    folds = sampling.stratified_folds(df, "label", 5, shards=3)
     assert folds.count() == df.count()
     sizes = folds.groupBy("label", "fold").count().groupBy("label").agg(
         (F.max("count") - F.min("count")).alias("spread"), F.countDistinct("fold").alias("k"))
