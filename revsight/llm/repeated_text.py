@@ -13,6 +13,12 @@ same anchor form a stretch. First only hashes of stretches are compared: a
 stretch whose anchor is unique has no copy, and one that repeats an earlier
 stretch as a whole is a copy throughout. What is left, mostly the edges of
 copied passages, is compared in suffix order, each anchor by itself.
+
+A passage may stand in a large part of all documents, and then its anchors do,
+too. No step gathers such an anchor in one task: whole stretches are compared by
+an aggregation, which combines on each partition first, and a join that adaptive
+execution can split. Edges of an anchor with more than ``CROWD`` different
+stretches are compared the same way, window by window.
 """
 
 from __future__ import annotations
@@ -22,7 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.llm.tables import corpus_table, staged
@@ -31,6 +38,8 @@ from revsight.llm.wordhash import byte_sums, mix, row_blocks, run_hashes, text_b
 GRAM = 16
 #: Bytes of stretches whose suffixes are ordered at once.
 CHUNK = 1 << 20
+#: Different stretches of one anchor whose suffixes are ordered in one task.
+CROWD = 5_000
 
 
 def stretches(buf: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -82,7 +91,35 @@ def has_earlier_match(buf: np.ndarray, starts: np.ndarray, size: int) -> np.ndar
     return match
 
 
-def find_repeats(docs: DataFrame, size: int) -> DataFrame:
+def binary_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column without NULLs and its n + 1 row offsets."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8), offsets
+
+
+def windows_of(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and start in the row of each window of ``size`` bytes."""
+    windows = np.maximum(np.diff(offsets) - size + 1, 0)
+    row = np.repeat(np.arange(len(windows)), windows)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
+def content_groups(parts: DataFrame) -> DataFrame:
+    """``first`` and ``last`` place of each ``anchor, content``."""
+    place = F.struct("doc_id", "start", "n")
+    return parts.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+
+
+def later_copies(parts: DataFrame) -> DataFrame:
+    """The spans of ``parts`` whose content also stands at an earlier place. A
+    place that is there twice (a repeated document) is no copy of itself."""
+    repeated = content_groups(parts).where("first < last").drop("last")
+    return (parts.join(repeated, ["anchor", "content"])
+            .where(F.struct("doc_id", "start", "n") > F.col("first")).select("doc_id", "start", "n"))
+
+
+def find_repeats(docs: DataFrame, size: int, crowd: int = CROWD) -> DataFrame:
     """Spans ``doc_id, start, n``: ``n`` consecutive windows of ``size`` bytes
     from byte ``start`` on that all start earlier, too. ``docs`` has columns
     ``doc_id`` and ``text``."""
@@ -99,19 +136,13 @@ def find_repeats(docs: DataFrame, size: int) -> DataFrame:
                                       ["anchor", "content", "doc_id", "start", "n"])
 
     found = docs.mapInArrow(hashes, f"anchor long, content long, doc_id {kind}, start long, n long")
-    by_anchor = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
-    before = F.lag(F.struct("content", "doc_id", "start")).over(by_anchor)
-    found = found.withColumn("before", before).withColumn("after", F.lead("content").over(by_anchor))
-    same = F.col("before.content") == F.col("content")
-    # A row that stands there twice (a repeated document) is no copy of itself.
-    twice = same & (F.col("before.doc_id") == F.col("doc_id")) & (F.col("before.start") == F.col("start"))
-    found = staged(found.where((F.col("before").isNotNull() | F.col("after").isNotNull()) & ~F.coalesce(twice, F.lit(False)))
-                   .select("anchor", "doc_id", "start", "n", F.coalesce(same, F.lit(False)).alias("copied")), "stretches")
-
-    firsts = found.where("not copied")
-    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
-    open_stretches = (firsts.join(several, "anchor", "left_semi")
-                      .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("parts")))
+    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = staged(found.join(shared, "anchor", "left_semi"), "stretches")
+
+    several = (found.select("anchor", "content").distinct().groupBy("anchor").count().where("count > 1")
+               .select("anchor", (F.col("count") > crowd).alias("crowded")))
+    open_stretches = (content_groups(found).join(several, "anchor")
+                      .groupBy("first.doc_id").agg(F.collect_list(F.struct("anchor", "first.start", "first.n", "crowded")).alias("parts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,14 +150,28 @@ def find_repeats(docs: DataFrame, size: int) -> DataFrame:
             parts = batch.column("parts")
             row = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(parts.offsets)))
             parts = parts.flatten()
-            anchor, start, n = (parts.field(k) for k in range(3))
+            anchor, start, n, crowded = (parts.field(k) for k in range(4))
             begin = offsets[row] + np.asarray(start)
             end = np.minimum(begin + np.asarray(n) + size - 1, offsets[row + 1])
             for lo in range(0, len(row), 10_000):
                 part = slice(lo, lo + 10_000)
                 content = [data[a:b].tobytes() for a, b in zip(begin[part], end[part])]
                 yield pa.record_batch([anchor[part], batch.column("doc_id").take(pa.array(row[part])), start[part],
-                                       pa.array(content, pa.binary())], ["anchor", "doc_id", "start", "bytes"])
+                                       crowded[part], pa.array(content, pa.binary())],
+                                      ["anchor", "doc_id", "start", "crowded", "bytes"])
+
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buf, offsets = binary_buffers(batch.column("bytes"))
+            for lo, hi in row_blocks(offsets):
+                first = offsets[lo:hi + 1] - offsets[lo]
+                row, at = windows_of(first, size)
+                begin = first[row] + at
+                content = run_hashes(byte_sums(buf[offsets[lo]:offsets[hi]]), begin, begin + size)
+                rows = pa.array(row + lo)
+                yield pa.record_batch([batch.column("anchor").take(rows), pa.array(content.view(np.int64)), batch.column("doc_id").take(rows),
+                                       pa.array(np.asarray(batch.column("start"))[row + lo] + at), pa.array(np.ones(len(row), np.int64))],
+                                      ["anchor", "content", "doc_id", "start", "n"])
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by anchor and place. Suffixes are ordered for about a chunk at
@@ -145,14 +190,15 @@ def find_repeats(docs: DataFrame, size: int) -> DataFrame:
             yield matches(waiting)
 
     def matches(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(batches).combine_chunks()
-        texts = rows.column("bytes").combine_chunks().cast(pa.large_binary())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        buf = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+        rows = pa.Table.from_batches(batches)
+        # A document that is there twice has each stretch twice, one after the other.
+        same = [pc.equal(rows.column(c).slice(1), rows.column(c).slice(0, len(rows) - 1)) for c in ("anchor", "doc_id", "start")]
+        again = np.asarray(pc.and_(pc.and_(same[0], same[1]), same[2]))
+        rows = rows.filter(pa.array(np.append(True, ~again.astype(bool)))).combine_chunks()
+        buf, offsets = binary_buffers(rows.column("bytes").combine_chunks())
         first = offsets - offsets[0]
-        windows = np.maximum(np.diff(first) - size + 1, 0)
-        row = np.repeat(np.arange(len(windows)), windows)
-        at = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        buf = buf[offsets[0]:offsets[-1]]
+        row, at = windows_of(first, size)
         hit = np.flatnonzero(has_earlier_match(buf, first[row] + at, size))
         # Neighbouring windows of a stretch make one span.
         new = np.ones(len(hit), bool)
@@ -162,13 +208,16 @@ def find_repeats(docs: DataFrame, size: int) -> DataFrame:
         ids = rows.column("doc_id").combine_chunks().take(pa.array(row[hit[begin]]))
         return pa.record_batch([ids, pa.array(start), pa.array(np.diff(np.append(begin, len(hit))))], ["doc_id", "start", "n"])
 
-    edges = (docs.join(open_stretches, "doc_id").mapInArrow(cut, f"anchor long, doc_id {kind}, start long, bytes binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-             .mapInArrow(order, f"doc_id {kind}, start long, n long"))
-    return found.where("copied").select("doc_id", "start", "n").unionAll(edges)
+    edges = staged(docs.join(open_stretches, "doc_id").mapInArrow(
+        cut, f"anchor long, doc_id {kind}, start long, crowded boolean, bytes binary"), "edges")
+    ordered = (edges.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+               .mapInArrow(order, f"doc_id {kind}, start long, n long"))
+    crowded = edges.where("crowded").mapInArrow(single_windows, f"anchor long, content long, doc_id {kind}, start long, n long")
+    return later_copies(found).unionAll(ordered).unionAll(later_copies(crowded))
 
 
-def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", size: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", size: int = 100,
+                   crowd: int = CROWD) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for each row of
     ``docs``: the size of its UTF-8 text, how many bytes in how many runs
     repeat earlier text, and the hash and bytes of the rest.
@@ -176,9 +225,10 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     Repeats are judged on the input, not on what is left. NULL is an empty
     text. Ids order the corpus and must differ between different texts; a row
     that is there twice is one document, and one without an id is left whole.
+    ``crowd`` sets how the work is dealt out and never changes the result.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    spans = (find_repeats(rows.where("doc_id is not null and text is not null"), size)
+    spans = (find_repeats(rows.where("doc_id is not null and text is not null"), size, crowd)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

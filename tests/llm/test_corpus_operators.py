@@ -67,8 +67,10 @@ def test_hosts_that_mostly_fail_lose_all_documents(spark):
     assert all(kept[i] for i in range(60)) and not any(kept[i] for i in range(60, 160))
 
 
-def test_repeated_bytes_match_plain_search(docs, texts):
-    size, seen, found = 32, set(), {r["doc_id"]: r for r in repeated_text.remove_repeats(docs, size=32).collect()}
+@pytest.mark.parametrize("crowd", [1, repeated_text.CROWD])  # with 1, every edge is compared window by window
+def test_repeated_bytes_match_plain_search(docs, texts, crowd):
+    size, seen = 32, set()
+    found = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs, size=32, crowd=crowd).collect()}
     for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
@@ -85,6 +87,13 @@ def test_a_repeated_row_is_not_its_own_copy(spark):
     text = " ".join(f"unique{i}" for i in range(40))
     rows = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
     assert [r["n_removed"] for r in repeated_text.remove_repeats(rows).collect()] == [0, 0, 0]
+    # Other text around the shared part: the edges are compared, and the repeated row isn't its own copy there either.
+    shared = " ".join(f"shared{i}" for i in range(40))
+    rows = spark.createDataFrame([(1, "before " + shared + " after"), (1, "before " + shared + " after"), (2, "other " + shared)],
+                                 "doc_id long, text string")
+    for crowd in (1, repeated_text.CROWD):
+        found = {(r["doc_id"], r["n_removed"]) for r in repeated_text.remove_repeats(rows, crowd=crowd).collect()}
+        assert found == {(1, 0), (2, len(shared) + 1)}
 
 
 def test_near_duplicates_match_all_pairs(docs, texts):
