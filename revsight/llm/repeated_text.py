@@ -106,15 +106,17 @@ def windows_of(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def content_groups(parts: DataFrame) -> DataFrame:
-    """``first`` and ``last`` place of each ``anchor, content``."""
+    """``first`` and ``last`` place of each ``anchor, content``. Like all tables
+    that are joined to stretches here, it is staged: a join can only split a
+    frequent key if both of its sides are shuffled for it."""
     place = F.struct("doc_id", "start", "n")
-    return parts.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return staged(parts.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last")), "contents")
 
 
-def later_copies(parts: DataFrame) -> DataFrame:
+def later_copies(parts: DataFrame, groups: DataFrame) -> DataFrame:
     """The spans of ``parts`` whose content also stands at an earlier place. A
     place that is there twice (a repeated document) is no copy of itself."""
-    repeated = content_groups(parts).where("first < last").drop("last")
+    repeated = groups.where("first < last").drop("last")
     return (parts.join(repeated, ["anchor", "content"])
             .where(F.struct("doc_id", "start", "n") > F.col("first")).select("doc_id", "start", "n"))
 
@@ -136,12 +138,13 @@ def find_repeats(docs: DataFrame, size: int, crowd: int = CROWD) -> DataFrame:
                                       ["anchor", "content", "doc_id", "start", "n"])
 
     found = docs.mapInArrow(hashes, f"anchor long, content long, doc_id {kind}, start long, n long")
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = staged(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     found = staged(found.join(shared, "anchor", "left_semi"), "stretches")
 
-    several = (found.select("anchor", "content").distinct().groupBy("anchor").count().where("count > 1")
-               .select("anchor", (F.col("count") > crowd).alias("crowded")))
-    open_stretches = (content_groups(found).join(several, "anchor")
+    groups = content_groups(found)
+    several = staged(groups.groupBy("anchor").count().where("count > 1")
+                     .select("anchor", (F.col("count") > crowd).alias("crowded")), "open-anchors")
+    open_stretches = (groups.join(several, "anchor")
                       .groupBy("first.doc_id").agg(F.collect_list(F.struct("anchor", "first.start", "first.n", "crowded")).alias("parts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +216,7 @@ def find_repeats(docs: DataFrame, size: int, crowd: int = CROWD) -> DataFrame:
     ordered = (edges.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
                .mapInArrow(order, f"doc_id {kind}, start long, n long"))
     crowded = edges.where("crowded").mapInArrow(single_windows, f"anchor long, content long, doc_id {kind}, start long, n long")
-    return later_copies(found).unionAll(ordered).unionAll(later_copies(crowded))
+    return later_copies(found, groups).unionAll(ordered).unionAll(later_copies(crowded, content_groups(crowded)))
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", size: int = 100,
