@@ -3,8 +3,9 @@
 The default detector is a stop-word vote written in native expressions: the
 text (line feeds read as spaces) is cut into lower-case letter runs, and each
 candidate language scores the number of its distinct stop words that occur.
-The best score wins, ties go to the earlier language in the candidate list,
-and a text with no hit is 'und'. The stop-word lists are the ones Spark ships
+The best score wins, ties go to the earlier language in the candidate list. A
+text with no hit gets the language of its script, if it has one that mainly one
+language uses, and else 'und'. The stop-word lists are the ones Spark ships
 with ``StopWordsRemover``; nothing leaves the JVM and no shuffle is needed.
 
 :func:`train_detector` is the trainable alternative: character trigrams and
@@ -27,7 +28,12 @@ from revsight.operators.sampling import SEED, sample_fraction
 
 # Candidate languages: ISO 639-1 code and the name of Spark's stop-word list.
 LANGUAGES = {"en": "english", "es": "spanish", "fr": "french", "de": "german",
-             "it": "italian"}
+             "it": "italian", "pt": "portuguese", "nl": "dutch", "sv": "swedish",
+             "da": "danish", "no": "norwegian", "fi": "finnish", "hu": "hungarian",
+             "tr": "turkish", "ru": "russian"}
+# Language of texts in a script; Japanese comes before Chinese, since it uses Han characters, too.
+SCRIPTS = {"Hiragana": "ja", "Katakana": "ja", "Hangul": "ko", "Han": "zh", "Cyrillic": "ru",
+           "Greek": "el", "Arabic": "ar", "Hebrew": "he", "Thai": "th", "Devanagari": "hi"}
 UNDETERMINED = "und"
 
 _LETTER_RUNS = "[^\\p{L}\\p{M}]+"
@@ -61,14 +67,20 @@ def _bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def script_language(text: Column) -> Column:
+    """Language of the first script in ``SCRIPTS`` that has two letters in a row in the text, or 'und'."""
+    return F.coalesce(*[F.when(text.rlike(f"\\p{{Is{script}}}{{2}}"), F.lit(code)) for script, code in SCRIPTS.items()],
+                      F.lit(UNDETERMINED))
+
+
 def detect_language(text: Column | str, lists: dict[str, list[str]] | None = None) -> Column:
-    """Language code of a text by stop-word vote; 'und' when no stop word of
-    any candidate occurs (NULL and empty texts included). The text is split
-    once per row."""
+    """Language code of a text by stop-word vote, or by script when no stop word
+    of any candidate occurs; 'und' when neither decides (NULL and empty texts
+    included). The text is split once per row."""
     lists = lists or stop_words()
     t = F.col(text) if isinstance(text, str) else text
     code = _bind(words(t), lambda w: _bind(
-        _vote(w, lists), lambda b: F.when(b["hits"] == 0, F.lit(UNDETERMINED)).otherwise(b["code"])))
+        _vote(w, lists), lambda b: F.when(b["hits"] == 0, script_language(t)).otherwise(b["code"])))
     return F.when(t.isNull(), F.lit(UNDETERMINED)).otherwise(code)
 
 

@@ -21,10 +21,8 @@ from revsight.functions.hashing import selection_key, uniform
 
 SEED = 42
 
-# Bits resolved per histogram pass (4,096 bins) and the size of the final
-# boundary bin that is ranked directly.
+# Bits resolved per histogram pass (4,096 bins).
 _BITS_PER_PASS = 12
-_DIRECT_RANK_ROWS = 200_000
 
 
 def sample_fraction(df: DataFrame, rate: float, key: str = "review_id",
@@ -81,28 +79,19 @@ def _kth_key(keys: DataFrame, col: str, k: int) -> tuple[int, int, int]:
     non-negative bigint column ``col``, the number of values below v and the
     number equal to it."""
     ks = keys.select(F.col(col).alias("_k"))
-    lo, width, before, count_in = 0, 63, 0, None
-    while True:
-        rng = _in_range(ks, lo, width)
-        if width == 0 or (count_in is not None and count_in <= _DIRECT_RANK_ROWS):
-            # Rank the few rows left: a running total over their distinct values.
-            run = (rng.groupBy("_k").count()
-                   .withColumn("_cum", F.sum("count").over(
-                       Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, 0))))
-            hit = run.where(F.col("_cum") >= F.lit(k - before)).orderBy("_k").limit(1).collect()[0]
-            return (int(hit["_k"]), before + int(hit["_cum"]) - int(hit["count"]),
-                    int(hit["count"]))
+    lo, width, below, ties = 0, 63, 0, 0
+    while width:
         shift = max(0, width - _BITS_PER_PASS)
-        bins = (rng.groupBy(F.shiftright(F.col("_k") - F.lit(lo), shift).alias("b"))
+        bins = (_in_range(ks, lo, width).groupBy(F.shiftright(F.col("_k") - F.lit(lo), shift).alias("b"))
                 .count().collect())
-        acc = before
-        for b, cnt in sorted((int(r["b"]), int(r["count"])) for r in bins):
-            if acc + cnt >= k:
-                lo, width, before, count_in = lo + (b << shift), shift, acc, cnt
+        for b, ties in sorted((int(r["b"]), int(r["count"])) for r in bins):
+            if below + ties >= k:
+                lo, width = lo + (b << shift), shift
                 break
-            acc += cnt
+            below += ties
         else:
             raise ValueError("k exceeds the number of keys")
+    return lo, below, ties
 
 
 def smallest_k_mask(df: DataFrame, key: Column, k: int, rows: int | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The profiling report: every profile of raw reviews, users and their join,
 written as Parquet tables under one folder.
 
-The three input frames (reviews with text sizes, users, reviews joined to
+The three input frames (reviews, users and the numbers of reviews joined to
 authors) are persisted for the duration of the report, since each is read by
 several one-pass profiles, and released afterwards.
 """
@@ -19,10 +19,10 @@ from revsight.session import scratch_path
 from revsight.sources import ReviewTables
 
 
-def profile_tables(reviews: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """The report's tables by name (lazy; the caller persists the inputs)."""
+def profile_tables(reviews: DataFrame, users: DataFrame, j: DataFrame) -> dict[str, DataFrame]:
+    """The report's tables by name (lazy; the caller persists the inputs).
+    ``j`` has the numbers of reviews joined to authors."""
     r = review_measures(reviews).withColumn("usefulness", usefulness("useful_votes"))
-    j = joined_profile_frame(reviews, users)
     corr = profile.target_correlation(j, JOINED_NUMERIC, TARGET)
     top = profile.top_correlated(corr, TARGET)
     top_cols = [row["column"] for row in top.collect()]
@@ -50,13 +50,15 @@ def write_report(spark: SparkSession, reviews: DataFrame, users: DataFrame, out:
     (table, rows, path)."""
     reviews = reviews.persist(StorageLevel.MEMORY_AND_DISK)
     users = users.persist(StorageLevel.MEMORY_AND_DISK)
+    joined = joined_profile_frame(reviews, users).select(JOINED_NUMERIC).persist(StorageLevel.MEMORY_AND_DISK)
     index = []
     try:
-        for name, table in profile_tables(reviews, users).items():
+        for name, table in profile_tables(reviews, users, joined).items():
             path = f"{out}/{name}"
             table.write.mode("errorifexists").parquet(path)
             index.append((name, spark.read.parquet(path).count(), path))
     finally:
+        joined.unpersist()
         reviews.unpersist()
         users.unpersist()
     return spark.createDataFrame(index, "table string, rows bigint, path string")

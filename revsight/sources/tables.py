@@ -3,6 +3,8 @@
 A dataset folder holds one table per name, either ``<name>.parquet`` (file or
 folder of Parquet) or ``<name>.json`` (JSON Lines). Each reader applies the
 declared schema from :mod:`revsight.sources.schemas`; JSON is never inferred.
+A JSON line that cannot be parsed ends the job with an error that shows it, or is
+left out if ``skip_malformed`` is set; it never becomes a row of NULLs.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ class ReviewTables:
     """The raw tables of one dataset: ``reviews``, ``users``, ``review_feed``,
     ``review_langs`` and ``predictions``."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 skip_malformed: bool = False):
         if fmt not in ("parquet", "json"):
             raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'json'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.json_mode = "DROPMALFORMED" if skip_malformed else "FAILFAST"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
@@ -31,7 +35,7 @@ class ReviewTables:
         schema = FEEDBACK_SCHEMAS[name]
         reader = self.spark.read.schema(schema)
         if self.fmt == "json":
-            return reader.option("mode", "PERMISSIVE").json(self.path(name))
+            return reader.option("mode", self.json_mode).json(self.path(name))
         return reader.parquet(self.path(name))
 
     def reviews(self) -> DataFrame:
@@ -59,4 +63,4 @@ class ReviewTables:
             # The file source reads folders or globs; a single-file table is
             # read through a glob that matches only that file.
             path = path[:-1] + "[" + path[-1] + "]"
-        return reader.json(path) if self.fmt == "json" else reader.parquet(path)
+        return reader.option("mode", self.json_mode).json(path) if self.fmt == "json" else reader.parquet(path)

@@ -30,3 +30,11 @@ def test_trained_detector_held_out(spark, mid_root):
     held = out.where("held_out").join(t.review_langs().withColumnRenamed("lang", "truth"), "review_id")
     acc = held.agg(F.avg((F.col("lang") == F.col("truth")).cast("double"))).first()[0]
     assert held.count() > 0 and acc >= 0.95
+
+
+def test_languages_beyond_the_common_five(spark):
+    texts = {"pt": "não gostei da comida, mas o serviço foi muito bom para nós", "nl": "het eten was niet goed maar wij zijn met de bediening blij",
+             "sv": "maten var inte god men vi är nöjda med det som vi fick", "ru": "еда была не очень, но мы были рады",
+             "el": "πολύ καλό φαγητό", "ja": "とても美味しい料理", "zh": "非常好吃", "ko": "정말 맛있어요"}
+    df = spark.createDataFrame(list(texts.items()), "truth string, text string")
+    assert {r["truth"]: r["lang"] for r in language.with_language(df).collect()} == {c: c for c in texts}
