@@ -5,7 +5,8 @@ chosen shingle (the smallest under a random order) meet in a bucket. Buckets
 with too many sets are split again on further chosen shingles, until they are
 small or their members are alike throughout; there all pairs are compared
 exactly. The first choice is repeated until the chance of missing a pair at
-the threshold is below the stated loss.
+the threshold is below the stated loss. Sets that share too few of their
+smallest shingles with any others take no part.
 
 Documents with equal sets are joined as one. A bucket that stays large is
 compared in pairs of blocks, so no task holds more than two blocks, and only
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.llm.tables import corpus_table, staged
@@ -103,6 +104,43 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return labels
 
 
+def least_agreement(orders: int, threshold: float, loss: float) -> int:
+    """In how many of ``orders`` random orders two sets at the threshold have the
+    same smallest element at least, but for a chance below ``loss``."""
+    missed, needed = 0.0, 0
+    while needed < orders:
+        missed += math.comb(orders, needed) * threshold ** needed * (1 - threshold) ** (orders - needed)
+        if missed > loss:
+            break
+        needed += 1
+    return needed
+
+
+def with_partners(sets: DataFrame, needed: int) -> DataFrame:
+    """Ids of the ``sets`` (``id`` and ``least``) of which ``needed`` smallest
+    elements are also those of others. The rest has no partner to be compared with."""
+    values = sets.select("id", F.posexplode("least").alias("place", "value")).select(
+        "id", F.xxhash64("place", "value").alias("key"))
+    common = values.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    return (values.join(common, "key", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= needed).select("id"))
+
+
+def possible_rows(rows: DataFrame, ids: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` isn't in ``ids``, so that
+    their texts needn't be shuffled. The ids are marked in a bitmap by hash: it
+    takes ``bits`` / 8 bytes at most, however many ids there are."""
+    def place(c: str) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(bits)) + 1
+
+    marks = ids.select(place("id").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    bit = F.bitmap_bit_position(place("doc_id"))
+    octet = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(place("doc_id")) == F.col("part"))
+                     & (F.getbit(octet, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     threshold: float = 0.8, loss: float = 1e-5, bucket_size: int = 512,
                     block_size: int = 1024) -> DataFrame:
@@ -117,7 +155,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     are alone. Ids are whole numbers; rows with equal ids and different texts
     are compared like different documents, rows with a NULL id get a NULL class.
     """
-    runs = max(2, math.ceil(math.log(loss) / math.log(1 - threshold)))
+    runs = max(2, math.ceil(math.log(loss / 2) / math.log(1 - threshold)))
     chosen = np.random.RandomState(11).randint(1, 1 << 62, runs + BRANCHES * LEVELS).astype(np.uint64) | np.uint64(1)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
@@ -143,11 +181,14 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     distinct = staged(filled.groupBy("content", "n").agg(F.min(F.struct("doc_id", "least")).alias("s"))
                       .select("content", "n", F.col("s.doc_id").alias("id"), F.col("s.least").alias("least")), "sketches")
 
+    needed = least_agreement(len(chosen), threshold, loss / 2)
+    compared = staged(distinct.select("id", "least").join(with_partners(distinct, needed), "id"), "sketches")
+
     def sizes(found: DataFrame) -> DataFrame:
         return found.groupBy("path").agg(F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
 
     # The first choice of each run, then further ones for buckets that are large and not alike.
-    open_rows = distinct.select("id", "least", F.posexplode(F.slice("least", 1, runs)).alias("run", "value")).select(
+    open_rows = compared.select("id", "least", F.posexplode(F.slice("least", 1, runs)).alias("run", "value")).select(
         "id", "least", F.xxhash64("run", "value").alias("path"))
     leaves = None
     for level in range(LEVELS + 1):
@@ -178,8 +219,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
              .groupBy("id").agg(F.collect_list(F.struct("path", "members")).alias("buckets")))
 
     # Each set goes to every pair of blocks of its buckets that has its own block.
-    wanted = distinct.select("id", "content", "n").join(cells, "id")
-    texts = rows.join(wanted.select(F.col("id").alias("doc_id"), "n", "content", "buckets"), "doc_id")
+    wanted = staged(distinct.select("id", "content", "n").join(cells, "id"), "buckets")
+    texts = possible_rows(rows, wanted).join(wanted.select(F.col("id").alias("doc_id"), "n", "content", "buckets"), "doc_id")
     cell_type = "path long, low int, high int, block int, id long, shingles binary, paths array<long>"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
