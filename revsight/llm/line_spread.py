@@ -38,9 +38,11 @@ def drop_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     docs = docs.drop(removed_col)
     lines = F.split(F.col(text_col), "\n", -1)
     hashes = F.array_distinct(F.transform(F.filter(lines, lambda x: x.rlike(r"[^ \t-\r]")), lambda x: F.xxhash64(x)))
-    found = docs.where(F.col(id_col).isNotNull()).select(
+    # Three steps need the hashes: the texts are read and split for them once.
+    hashed = staged(docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.coalesce(F.col(site_col).cast("string"), F.lit("\0")).alias("site"),
-        F.explode_outer(hashes).alias("line")).where(F.col("line").isNotNull())
+        hashes.alias("lines")), "line-hashes")
+    found = hashed.select("id", "site", F.explode("lines").alias("line"))
 
     spread = (found.groupBy("line")
               .agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), F.min("id").alias("first_id"))
