@@ -140,6 +140,7 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
     priors = (counts.join(domains, "domain").join(suffixes, "suffix")
               .withColumn("p_domain", smoothed(F.col("n_domain"), F.col("p_suffix")))
               .select("host", smoothed(F.col("n_host"), F.col("p_domain")).alias("prior")))
+    priors = staged(priors, "host-priors")  # apart from the counts, so that the join can split a host with many pages
     fused = F.zip_with("own", "prior", lambda e, p: F.exp(e + F.log(p)))
     best = F.array_max("fused")
     return (read.join(priors, "host", "left").withColumn("fused", fused)
