@@ -4,8 +4,9 @@ A document is the set of its five-word shingles. Sets that share a randomly
 chosen shingle (the smallest under a random order) meet in a bucket. Buckets
 with too many sets are split again on further chosen shingles, until they are
 small or their members are alike throughout; there all pairs are compared
-exactly. The first choice is repeated until the chance of missing a pair at
-the threshold is below the stated loss. Sets that share too few of their
+exactly. All choices are repeated, each time under other random orders, until
+the chance of missing a pair at the threshold is below the stated loss, even if
+its buckets are split every time. Sets that share too few of their
 smallest shingles with any others take no part.
 
 Documents with equal sets are joined as one. A bucket that stays large is
@@ -104,6 +105,14 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return labels
 
 
+def runs_needed(threshold: float, loss: float) -> int:
+    """How many runs miss a pair at the threshold with a chance below ``loss``. A
+    run keeps it if the first choice agrees and, at each of up to ``LEVELS``
+    splits, one of the ``BRANCHES`` further choices does."""
+    kept = threshold * (1 - (1 - threshold) ** BRANCHES) ** LEVELS
+    return max(2, math.ceil(math.log(loss) / math.log(1 - kept)))
+
+
 def least_agreement(orders: int, threshold: float, loss: float) -> int:
     """In how many of ``orders`` random orders two sets at the threshold have the
     same smallest element at least, but for a chance below ``loss``."""
@@ -155,14 +164,15 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     are alone. Ids are whole numbers; rows with equal ids and different texts
     are compared like different documents, rows with a NULL id get a NULL class.
     """
-    runs = max(2, math.ceil(math.log(loss / 2) / math.log(1 - threshold)))
-    chosen = np.random.RandomState(11).randint(1, 1 << 62, runs + BRANCHES * LEVELS).astype(np.uint64) | np.uint64(1)
+    runs, further = runs_needed(threshold, loss / 2), BRANCHES * LEVELS
+    # The first order of each run, then the further ones of the first run, of the second and so on.
+    chosen = np.random.RandomState(11).randint(1, 1 << 62, runs * (1 + further)).astype(np.uint64) | np.uint64(1)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, n = np.zeros(batch.num_rows, np.uint64), np.zeros(batch.num_rows, np.int64)
-            least = np.zeros((batch.num_rows, len(chosen)), np.int64)
+            least = np.zeros((batch.num_rows, len(chosen)), np.uint32)
             for lo, hi, values, first in shingle_sets(batch.column("text"), shingle_words):
                 n[lo:hi] = np.diff(first)
                 full = np.flatnonzero(np.diff(first))
@@ -171,39 +181,42 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                 spread = mix(values.astype(np.uint64) + np.uint64(1))
                 total[lo + full] = np.add.reduceat(spread, first[full])
                 for k, order in enumerate(chosen):
-                    least[lo + full, k] = np.minimum.reduceat(spread * order >> np.uint64(24), first[full])
+                    # The smallest values begin with zeros; their low bits tell them apart.
+                    least[lo + full, k] = np.minimum.reduceat(spread * order >> np.uint64(24), first[full]).astype(np.uint32)
             yield pa.record_batch([batch.column("doc_id"), pa.array(total.view(np.int64)), pa.array(n),
-                                   pa.FixedSizeListArray.from_arrays(least.ravel(), len(chosen)).cast(pa.list_(pa.int64()))],
+                                   pa.FixedSizeListArray.from_arrays(least.view(np.int32).ravel(), len(chosen)).cast(pa.list_(pa.int32()))],
                                   ["doc_id", "content", "n", "least"])
 
-    sketched = staged(rows.mapInArrow(sketch, "doc_id long, content long, n long, least array<long>"), "sketches")
+    sketched = staged(rows.mapInArrow(sketch, "doc_id long, content long, n long, least array<int>"), "sketches")
     filled = sketched.where("n > 0 and doc_id is not null")
     distinct = staged(filled.groupBy("content", "n").agg(F.min(F.struct("doc_id", "least")).alias("s"))
                       .select("content", "n", F.col("s.doc_id").alias("id"), F.col("s.least").alias("least")), "sketches")
 
-    needed = least_agreement(len(chosen), threshold, loss / 2)
-    compared = staged(distinct.select("id", "least").join(with_partners(distinct, needed), "id"), "sketches")
+    screened = 2 * runs
+    partners = with_partners(distinct.select("id", F.slice("least", 1, screened).alias("least")),
+                             least_agreement(screened, threshold, loss / 2))
+    compared = staged(distinct.select("id", "least").join(partners, "id"), "sketches")
 
     def sizes(found: DataFrame) -> DataFrame:
         return found.groupBy("path").agg(F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
 
     # The first choice of each run, then further ones for buckets that are large and not alike.
     open_rows = compared.select("id", "least", F.posexplode(F.slice("least", 1, runs)).alias("run", "value")).select(
-        "id", "least", F.xxhash64("run", "value").alias("path"))
+        "id", F.slice("least", runs + 1 + further * F.col("run"), further).alias("further"), F.xxhash64("run", "value").alias("path"))
     leaves = None
     for level in range(LEVELS + 1):
         known = staged(sizes(open_rows).where("members > 1"), "buckets")
         large = known.where(F.col("members") > bucket_size) if level < LEVELS else known.limit(0)
         if level < LEVELS and not large.isEmpty():
             split = open_rows.join(large.select("path", "members"), "path").select(
-                "id", "least", "path", "members",
-                F.posexplode(F.slice("least", runs + 1 + BRANCHES * level, BRANCHES)).alias("branch", "value"))
+                "id", "further", "path", "members",
+                F.posexplode(F.slice("further", 1 + BRANCHES * level, BRANCHES)).alias("branch", "value"))
             child = F.xxhash64("path", "branch", "value")
             shares = split.groupBy("path", "members", child.alias("child")).count()
             mixed = staged(shares.groupBy("path", "members").agg(F.max("count").alias("most"))
                            .where(F.col("most") < 0.5 * F.col("members")).select("path"), "buckets")
             done = known.join(mixed, "path", "left_anti")
-            following = split.join(mixed, "path").select("id", "least", child.alias("path"))
+            following = split.join(mixed, "path").select("id", "further", child.alias("path"))
         else:
             done, following = known, None
         found = open_rows.select("id", "path").join(done, "path")

@@ -116,6 +116,21 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         assert found == {i: (root[i], links[i]) for i in sets}
 
 
+def test_near_duplicates_of_common_passages_survive_every_split(spark):
+    # Invented texts made up of a few passages that many of them share, each with a partner near the threshold.
+    r = np.random.RandomState(5)
+    passages = [" ".join(f"p{p}w{k}" for k in range(24)) for p in range(60)]
+    rows = []
+    for _ in range(1500):
+        own = list(r.choice(60, 11, replace=False))
+        rows += [own[:10], own[:9] + own[10:]]
+    texts = [" ".join(passages[p] for p in row) + f" end{i}" for i, row in enumerate(rows)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["class_id"] for r in similarity_join.near_duplicates(docs, bucket_size=16).collect()}
+    assert [i for i in range(0, len(rows), 2) if found[i] != found[i + 1]] == []
+
+
+
 def test_benchmark_items_are_found_in_any_order(spark):
     item = " ".join(f"w{i}" for i in range(40))
     halves = item.split()
