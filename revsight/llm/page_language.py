@@ -6,6 +6,10 @@ and what is known of its address: the suffix, the registered domain and the
 host. The address gives the prior. Language counts are aggregated for each
 host, domain and suffix, and each level is smoothed towards the one above it,
 so a host with few pages follows its domain and a new domain its suffix.
+
+Markup can declare a language that the text model doesn't know. All such
+languages share one more place among the candidates, whose text has every
+trigram equally often: it wins where no known language explains the text.
 """
 
 from __future__ import annotations
@@ -40,13 +44,13 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
         yield lo, hi, (key[inside] * np.uint32(2654435761)) >> np.uint32(18), at[np.minimum(first, len(key))]
 
 
-def fit_text_model(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", min_docs: int = 20,
+def fit_text_model(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
                    max_languages: int = 200) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probabilities of trigram buckets in each, counted
     over all documents with a language label. The ``max_languages`` most
-    frequent ones with at least ``min_docs`` documents are told apart."""
+    frequent ones are told apart, however few documents they have."""
     known = (docs.where(F.col(lang_col).isNotNull()).groupBy(F.lower(lang_col).alias("lang")).count()
-             .where(F.col("count") >= min_docs).orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+             .orderBy(F.desc("count"), "lang").limit(max_languages).collect())
     languages = sorted(r["lang"] for r in known)
     number = {lang: i for i, lang in enumerate(languages)}
 
@@ -70,8 +74,8 @@ def fit_text_model(docs: DataFrame, *, text_col: str = "text", lang_col: str = "
     return languages, np.log(table / table.sum(1, keepdims=True))
 
 
-def _counts(languages: list[str]) -> list[Column]:
-    return [F.sum((F.col("seen") == i).cast("double")) for i in range(len(languages))]
+def _counts(places: int) -> list[Column]:
+    return [F.sum((F.col("seen") == i).cast("double")) for i in range(places)]
 
 
 def identify_languages(pages: DataFrame, languages: list[str], text_model: np.ndarray, *, id_col: str = "page_id",
@@ -85,20 +89,23 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
     since neighbouring trigrams aren't independent. A page without text or
     markup (NULL or empty) gets its host's most frequent language; one whose
     address is NULL or has no host shares the counts of all such pages.
+    A language that the text model doesn't know is given to pages that declare
+    it, and to others of a host where it is the most frequent such language.
     """
     n = len(languages)
     if not n:
         raise ValueError("the text model knows no language")
-    model = np.ascontiguousarray(text_model.T)
+    # The last place is for languages that only markup names.
+    model = np.ascontiguousarray(np.vstack([text_model, np.full((1, BUCKETS), -np.log(BUCKETS))]).T)
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.zeros((batch.num_rows, n))
+            found = np.zeros((batch.num_rows, n + 1))
             for lo, hi, buckets, first in _trigrams(batch.column("text")):
-                sums = np.concatenate([np.zeros((1, n)), np.cumsum(model[buckets], axis=0)])
+                sums = np.concatenate([np.zeros((1, n + 1)), np.cumsum(model[buckets], axis=0)])
                 found[lo:hi] = text_weight * (sums[first[1:]] - sums[first[:-1]])
             found -= found.max(1, keepdims=True)
-            evidence = pa.FixedSizeListArray.from_arrays(found.ravel(), n).cast(pa.list_(pa.float64()))
+            evidence = pa.FixedSizeListArray.from_arrays(found.ravel(), n + 1).cast(pa.list_(pa.float64()))
             yield pa.record_batch([batch.column("page_id"), batch.column("host"), batch.column("declared"), evidence],
                                   ["page_id", "host", "declared", "evidence"])
 
@@ -113,25 +120,33 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
     # Text and markup together say what a page looks like on its own; these votes make the priors.
     names = F.array(*map(F.lit, languages))
     right, wrong = float(np.log(declared_trust)), float(np.log((1 - declared_trust) / max(n - 1, 1)))
-    own = F.when(F.array_contains(names, F.col("declared")), F.zip_with(
-        "evidence", names, lambda e, x: e + F.when(x == F.col("declared"), right).otherwise(wrong))).otherwise(F.col("evidence"))
-    read = staged(read.withColumn("own", own).drop("evidence")
-                  .withColumn("seen", F.array_position("own", F.array_max("own")) - 1), "page-evidence")
+    place = F.when(F.col("declared") != "", F.coalesce(F.nullif(F.array_position(names, F.col("declared")), F.lit(0)), F.lit(n + 1)))
+    own = F.when(place.isNotNull(), F.transform(
+        "evidence", lambda e, i: e + F.when(i + 1 == place, right).otherwise(wrong))).otherwise(F.col("evidence"))
+
+    def candidates(logs: str, other: Column) -> Column:
+        return F.when(other.isNotNull(), F.col(logs)).otherwise(F.slice(logs, 1, n))
+
+    read = (read.withColumn("other", F.when(place == n + 1, F.col("declared"))).withColumn("own", own).drop("evidence")
+            .withColumn("votes", candidates("own", F.col("other"))))
+    read = staged(read.withColumn("seen", F.array_position("votes", F.array_max("votes")) - 1).drop("votes"), "page-evidence")
 
-    counts = (read.groupBy("host").agg(F.array(*_counts(languages)).alias("n_host"))
+    others = (read.where(F.col("seen") == n).groupBy("host", "other").count()
+              .groupBy("host").agg(F.max(F.struct("count", "other"))["other"].alias("host_other")))
+    counts = (read.groupBy("host").agg(F.array(*_counts(n + 1)).alias("n_host"))
               .withColumn("domain", F.substring_index("host", ".", -2))
               .withColumn("suffix", F.substring_index("host", ".", -1)))
 
     def level(key: str, name: str) -> DataFrame:
         return counts.groupBy(F.col(key).alias("key")).agg(
-            F.array(*[F.sum(F.get("n_host", F.lit(i))) for i in range(n)]).alias(name))
+            F.array(*[F.sum(F.get("n_host", F.lit(i))) for i in range(n + 1)]).alias(name))
 
     def smoothed(found: Column, above: Column) -> Column:
         total = F.aggregate(found, F.lit(0.0), lambda a, x: a + x) + smoothing
         return F.zip_with(found, above, lambda x, p: (x + smoothing * p) / total)
 
-    everywhere = read.groupBy("seen").count().collect()  # one row for each language
-    totals = np.ones(n)
+    everywhere = read.groupBy("seen").count().collect()  # one row for each place
+    totals = np.ones(n + 1)
     for r in everywhere:
         totals[r["seen"]] += r["count"]
     overall = F.array(*[F.lit(float(x)) for x in totals / totals.sum()])
@@ -139,13 +154,16 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
     domains = level("domain", "n_domain").withColumnRenamed("key", "domain")
     priors = (counts.join(domains, "domain").join(suffixes, "suffix")
               .withColumn("p_domain", smoothed(F.col("n_domain"), F.col("p_suffix")))
-              .select("host", smoothed(F.col("n_host"), F.col("p_domain")).alias("prior")))
+              .join(others, "host", "left")
+              .select("host", "host_other", smoothed(F.col("n_host"), F.col("p_domain")).alias("prior")))
     priors = staged(priors, "host-priors")  # apart from the counts, so that the join can split a host with many pages
-    fused = F.zip_with("own", "prior", lambda e, p: F.exp(e + F.log(p)))
-    best = F.array_max("fused")
-    return (read.join(priors, "host", "left").withColumn("fused", fused)
-            .select("page_id", "host", "declared", F.element_at(names, F.array_position("fused", best).cast("int")).alias("lang"),
-                    (best / F.aggregate("fused", F.lit(0.0), lambda a, x: a + x)).alias("probability")))
+    fused = (read.join(priors, "host", "left").withColumn("other", F.coalesce("other", "host_other"))
+             .withColumn("fused", F.zip_with("own", "prior", lambda e, p: e + F.log(p)))
+             .withColumn("fused", candidates("fused", F.col("other"))).withColumn("best", F.array_max("fused")))
+    found = F.array_position("fused", F.col("best")).cast("int")
+    return fused.select(
+        "page_id", "host", "declared", F.when(found > n, F.col("other")).otherwise(F.get(names, found - 1)).alias("lang"),
+        (1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))).alias("probability"))
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -253,10 +253,22 @@ def test_page_language_weighs_text_markup_and_host(spark):
     rows = [(i, f"http://www.haus.example/{i}", f'<html lang="de"><p>{de * 4}') for i in range(8)]
     rows += [(10, "http://www.haus.example/x", "<p>"), (11, "http://b.example/", f'<html lang="de"><p>{en * 9}'), (12, None, None)]
     found = {r["page_id"]: r["lang"] for r in page_language.identify_languages(
-        spark.createDataFrame(rows, "page_id long, url string, html string"), *page_language.fit_text_model(docs, min_docs=5)).collect()}
+        spark.createDataFrame(rows, "page_id long, url string, html string"), *page_language.fit_text_model(docs)).collect()}
     assert [found[i] for i in (0, 10, 11)] == ["de", "de", "en"] and found[12] in ("de", "en")
 
 
+def test_page_language_knows_rare_and_only_declared_languages(spark):
+    en, fr = "the house and the garden with this thing ", "la maison et le jardin avec cette chose "
+    pl = "dom i ogród oraz wszystko, co się w nich znajduje, żółty źrebak "
+    docs = spark.createDataFrame([(en * 30, "en")] * 30 + [(fr * 3, "fr")], "text string, lang string")
+    rows = [(i, "http://dom.example/", f'<html lang="pl"><p>{pl * 9}') for i in range(4)]
+    rows += [(4, "http://dom.example/x", f"<p>{pl * 9}"), (5, "http://b.test/", f'<html lang="fr"><p>{fr * 9}'),
+             (6, "http://c.test/", f'<html lang="pl"><p>{en * 9}'), (7, "http://c.test/", f"<p>{en * 9}")]
+    found = page_language.identify_languages(spark.createDataFrame(rows, "page_id long, url string, html string"),
+                                             *page_language.fit_text_model(docs)).orderBy("page_id").collect()
+    assert [r["lang"] for r in found] == ["pl"] * 5 + ["fr", "en", "en"]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
