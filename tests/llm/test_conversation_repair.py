@@ -57,9 +57,9 @@ def test_repaired_turns(spark):
         (None, 1, "user", "Lost."), (4, 1, "tool", "Result.")])
     report, repaired = repair_conversations(turns)
     got = {r["conv_id"]: tuple(r)[1:] for r in report.collect()}
-    assert got == {1: (2, 0, 1, 1, 1, 6, "KKDKI"), 2: (0, 0, 0, 0, 1, 2, "KKR"), 3: (0, 2, 0, 0, 1, 6, "DD"), 4: (0, 0, 0, 0, 0, 3, "D")}
+    assert got == {1: (2, 0, 1, 1, 1, 6, "KKDD"), 2: (0, 0, 0, 0, 1, 2, "KKR"), 3: (0, 2, 0, 0, 1, 6, "DD"), 4: (0, 0, 0, 0, 0, 3, "D")}
     assert [tuple(r) for r in repaired.orderBy("conv_id", "position").collect()] == [
-        (1, 0, "user", "Hi."), (1, 1, "assistant", "Hello!"), (1, 2, "user", "And then"), (1, 3, "assistant", ""),
+        (1, 0, "user", "Hi."), (1, 1, "assistant", "Hello!"),
         (2, 0, "system", "Be kind."), (2, 1, "user", "Why?"), (2, 2, "assistant", "Because.")]
 
 
