@@ -25,10 +25,8 @@ from pyspark.sql import functions as F
 
 from revsight.llm.tables import corpus_table, staged
 
-#: In such texts words can't be encoded one by one: special tokens, and controls that only Python calls white space.
-_WHOLE = re.compile("<\\||[\x1c-\x1f]")
-#: Composed and lower-cased alike by every library, one character at a time.
-_PLAIN = re.compile("[!-~\xa1-\u012f\u0132-\u017f]+")
+#: Characters that are composed and lower-cased alike by every library, one at a time, and white space.
+_PLAIN = re.compile("[!-~\xa1-\u012f\u0132-\u017f\t-\r ]*")
 #: Bytes 0-255 as the printable characters that byte-level vocabularies use: the printable
 #: bytes of Latin-1 stand for themselves, the others for the characters from 256 on, in order.
 _SELF = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -63,30 +61,24 @@ class WordEncoder:
         self._ends[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._known_parts: dict[str, bytes] = {}
         self._max_words = max_words
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
+        """Add ``words`` to the table. Those of plain characters are lower-cased already and
+        consist of parts that are words, too, mostly of one, or of one and a punctuation mark."""
         if len(self._known) + len(words) > self._max_words:
             self._known, self._older = {}, self._known
-        if len(self._known_parts) > self._max_words:
-            self._known_parts = {}
-        plain = {}
-        for w in words:
-            if w.isascii():
-                if w.isalpha():
-                    plain[w] = (w.lower(),)
-                elif w[-1] in ".,;:?" and w[:-1].isalpha():
-                    plain[w] = (w[:-1].lower(), w[-1])
-                else:
-                    plain[w] = self._parts(w.lower())
-            elif _PLAIN.fullmatch(w):
-                plain[w] = self._parts(w.lower())
-        parts = self._known_parts
-        if new := list({p for found in plain.values() for p in found if p not in parts}):
+        known = self._known
+        other = [w for w in words if not w.isascii() and not _PLAIN.fullmatch(w) or w.isascii() and not w.isprintable()]
+        if other:
+            words = list(set(words).difference(other))
+            known.update(zip(other, self._whole(other)))
+        single = [w for w in words if w.isalpha()]
+        split = {w: (w[:-1], w[-1]) if w[-1] in ".,;:?" and w[:-1].isalpha() else self._parts(w) for w in words if not w.isalpha()}
+        if new := list({p for found in split.values() for p in found}.union(single).difference(known)):
             shown = [p if p.isascii() else p.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for p in new]
             lines = [" ".join(shown[i:i + 1000]) for i in range(0, len(shown), 1000)]
             found = self._model.encode_batch_fast(lines, add_special_tokens=False)
@@ -94,19 +86,20 @@ class WordEncoder:
             data, ends = ids.tobytes(), 4 * (np.flatnonzero(self._ends[ids]) + 1)
             at = 0
             for part, end in zip(new, ends.tolist(), strict=True):
-                parts[part] = data[at:end]
+                known[part] = data[at:end]
                 at = end
-        for word, found in plain.items():
-            self._known[word] = parts[found[0]] if len(found) == 1 else b"".join([parts[p] for p in found])
-        other = [w for w in words if w not in plain]
-        self._known.update(zip(other, self._whole(other)))
+        for word, found in split.items():
+            if len(found) != 1:
+                known[word] = b"".join([known[p] for p in found])
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for NULL and empty texts."""
         for lo in range(0, len(texts), 256):
             group = [text or "" for text in texts[lo:lo + 256]]
-            whole = {i for i, text in enumerate(group) if _WHOLE.search(text)}
-            words = [[] if i in whole else text.split() for i, text in enumerate(group)]
+            # Special tokens can span words, and some controls are white space to Python only.
+            whole = {i for i, text in enumerate(group) if "<|" in text or any(c in text for c in "\x1c\x1d\x1e\x1f")}
+            words = [[] if i in whole else text.lower().split() if text.isascii() or _PLAIN.fullmatch(text) else
+                     [w.lower() if _PLAIN.fullmatch(w) else w for w in text.split()] for i, text in enumerate(group)]
             distinct = set().union(*words)
             if missing := distinct.difference(self._known):
                 again = {w: self._older[w] for w in missing if w in self._older}
@@ -119,9 +112,9 @@ class WordEncoder:
                 self._known.update(again)
                 if self._known is not half:  # the half with the other words has become the older one
                     self._known.update({w: half[w] for w in distinct.difference(self._known)})
-            known = self._known
+            ids_of = self._known.__getitem__
             for i, text in enumerate(group):
-                yield self._whole([text])[0] if i in whole else b"".join([known[w] for w in words[i]])
+                yield self._whole([text])[0] if i in whole else b"".join(map(ids_of, words[i]))
 
 
 _encoders: dict[str, WordEncoder] = {}
