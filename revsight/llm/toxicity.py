@@ -23,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsight.llm.tables import corpus_table, in_holdout, labelled_sample
-from revsight.llm.wordhash import PUNCTUATION, Words, hash_words, row_blocks, text_buffers
+from revsight.llm.tables import corpus_table, in_holdout, labelled_sample, staged
+from revsight.llm.wordhash import PUNCTUATION, Words, hash_words, row_blocks, shingles, text_buffers
 
-STEM_BYTES = (5, 6, 7, 8)
+STEM_BYTES = (4, 5, 6, 7, 8)
 PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
 
@@ -91,11 +91,31 @@ def _word_blocks(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
         yield lo, hi, hash_words(data, offsets[lo:hi + 1], PUNCTUATION)
 
 
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each class have each token."""
+def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with the smallest hash of their four-word shingles, which near copies mostly share."""
     for batch in batches:
-        label = np.asarray(batch.column("label").to_numpy(zero_copy_only=False))
+        lead = np.zeros(batch.num_rows, np.uint64)
         for lo, hi, words in _word_blocks(batch.column("text")):
+            values, first = shingles(words, 4)
+            full = np.flatnonzero(np.diff(first))
+            if len(full):
+                lead[lo + full] = np.minimum.reduceat(values, first[full])
+        yield pa.record_batch({"lead": lead.view(np.int64), "text": batch.column("text"), "label": batch.column("label")})
+
+
+def _fold_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
+    """Fold, labels and texts of the rows of each fold."""
+    for batch in batches:
+        fold = np.asarray(batch.column("fold"))
+        for f in np.unique(fold).tolist():
+            rows = batch.filter(pa.array(fold == f))
+            yield f, np.asarray(rows.column("label").to_numpy(zero_copy_only=False)), rows.column("text")
+
+
+def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each fold and class have each token."""
+    for fold, label, texts in _fold_blocks(batches):
+        for lo, hi, words in _word_blocks(texts):
             long = [(words.stems(n), words.end - words.start > n) for n in STEM_BYTES]
             tokens = np.concatenate([words.hash, *(h[more] for h, more in long)])
             rows = np.concatenate([words.row, *(words.row[more] for _, more in long)])
@@ -106,7 +126,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             unique, inverse = np.unique(tokens[once], return_inverse=True)
             toxic = label[lo:hi][rows[once]] == 1
             yes = np.bincount(inverse[toxic], minlength=len(unique))
-            yield pa.record_batch({"token": unique.view(np.int64), "yes": yes,
+            yield pa.record_batch({"fold": pa.array([fold] * len(unique), pa.int32()), "token": unique.view(np.int64), "yes": yes,
                                    "no": np.bincount(inverse, minlength=len(unique)) - yes})
 
 
@@ -119,35 +139,52 @@ def word_log_odds(yes: np.ndarray, no: np.ndarray, prior_weight: float) -> tuple
     return odds, odds / np.sqrt(1 / a + 1 / b)
 
 
+def _token_model(tokens: np.ndarray, yes: np.ndarray, no: np.ndarray, prior_share: float, min_z: float,
+                 other_cost: float) -> ToxicityModel:
+    """The clear ones of the sorted ``tokens``, not yet calibrated."""
+    seen = yes + no > 0
+    tokens, yes, no = tokens[seen], yes[seen], no[seen]
+    odds, z = word_log_odds(yes, no, prior_share * (yes + no).sum())
+    keep = np.flatnonzero(np.abs(z) >= min_z)
+    return ToxicityModel(tokens[keep], odds[keep], np.abs(z)[keep], -other_cost)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", max_training_docs: int = 40_000,
-                 prior_weight: float = 5_000.0, min_z: float = 4.0, other_cost: float = 0.05) -> ToxicityModel:
+                 prior_share: float = 0.05, min_z: float = 4.0, other_cost: float = 0.05, folds: int = 5) -> ToxicityModel:
     """Learn from at most ``max_training_docs`` labelled documents outside the
     holdout. Only tokens that are ``min_z`` standard errors more or less
-    frequent in toxic texts are kept, so the model's size is bounded too.
-    Without labels of both classes the model calls nothing toxic."""
-    sample = labelled_sample(docs, labels, label, max_training_docs)
-    counts = (sample.mapInArrow(_class_counts, "token long, yes long, no long")
-              .groupBy("token").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")))
-    table = counts.where(F.col("yes") + F.col("no") >= 5).toArrow()  # tokens of the bounded sample
-    yes, no = (np.asarray(table.column(c)).astype(float) for c in ("yes", "no"))
+    frequent in toxic texts are kept, so the model's size is bounded too. The prior weighs
+    ``prior_share`` as much as all tokens of the sample.
+
+    Tokens look clearer in the texts that they were learned from than in new ones. So the chance
+    level and the curve are fitted on scores that each text gets from tokens of the other
+    ``folds``. Copies and most near copies count as one text, or words of a text with many copies would
+    look like signs of its class. Without labels of both classes the model calls nothing toxic."""
+    sample = staged(labelled_sample(docs, labels, label, max_training_docs).mapInArrow(_leads, "lead long, text string, label int")
+                    .groupBy("lead").agg(F.min(F.struct("text", "label")).alias("one"))
+                    .select(F.pmod(F.xxhash64("lead"), F.lit(folds)).cast("int").alias("fold"), "one.text", "one.label"), "labelled-texts")
+    counts = (sample.mapInArrow(_class_counts, "fold int, token long, yes long, no long")
+              .groupBy("fold", "token").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).toArrow())  # tokens of the bounded sample
+    tokens, place = np.unique(np.asarray(counts.column("token")).view(np.uint64), return_inverse=True)
+    fold = np.asarray(counts.column("fold"))
+    by_fold = np.zeros((2, folds, len(tokens)))
+    for k, column in enumerate(("yes", "no")):
+        by_fold[k, fold, place] = np.asarray(counts.column(column))
+    yes, no = by_fold.sum(1)
     if not yes.sum() or not no.sum():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), -other_cost, intercept=-5.0, slope=0.0)
-    odds, z = word_log_odds(yes, no, prior_weight)
-    keep = np.flatnonzero(np.abs(z) >= min_z)
-    tokens = np.asarray(table.column("token")).view(np.uint64)[keep]
-    order = np.argsort(tokens)
-    keep = keep[order]
-    model = ToxicityModel(tokens[order], odds[keep], np.abs(z)[keep], -other_cost)
+    model = _token_model(tokens, yes, no, prior_share, min_z, other_cost)
+    others = [_token_model(tokens, yes - by_fold[0, f], no - by_fold[1, f], prior_share, min_z, other_cost) for f in range(folds)]
 
     def calm_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, words in _word_blocks(batch.column("text")):
-                values, n = np.unique(model.word_scores(words), return_counts=True)
+        for fold, _, texts in _fold_blocks(batches):
+            for _, _, words in _word_blocks(texts):
+                values, n = np.unique(others[fold].word_scores(words), return_counts=True)
                 yield pa.record_batch({"score": values, "n": n})
 
     # Chance scores: the rate solves E[exp(rate * score)] = 1 over words of documents that aren't toxic.
     calm = (sample.where("label = 0").mapInArrow(calm_scores, "score double, n long")
-            .groupBy("score").agg(F.sum("n").alias("n")).toArrow())  # a row for each token of the model at most
+            .groupBy("score").agg(F.sum("n").alias("n")).toArrow())  # a row for each token of the models at most
     score, share = np.asarray(calm.column("score")), np.asarray(calm.column("n")).astype(float)
     share /= max(share.sum(), 1)
     low, high = 0.0, 20.0
@@ -157,9 +194,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", ma
     model.rate = max(low, 1e-3)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(n, [s for _, _, s in segments]) for n, segments in score_texts(model, batch.column("text"))]
-            yield pa.record_batch({"n": pa.array([n for n, _ in rows], pa.int64()), "label": batch.column("label"),
+        for fold, label, texts in _fold_blocks(batches):
+            rows = [(n, [s for _, _, s in segments]) for n, segments in score_texts(others[fold], texts)]
+            yield pa.record_batch({"n": pa.array([n for n, _ in rows], pa.int64()), "label": pa.array(label, pa.int32()),
                                    "scores": pa.array([s for _, s in rows], pa.list_(pa.float64()))})
 
     held = sample.mapInArrow(best, "n long, label int, scores array<double>").toArrow().to_pylist()
