@@ -12,6 +12,7 @@ Pages with the same payload are stored once; the others are revisit records.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 from revsight.llm.tables import corpus_table, staged
 from revsight.session import scratch_path
 
-ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+ARCHIVES, ARCHIVE, INDEX = "archive/", "data.warc.gz", "indexes/index.cdxj"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = "page_id long, record_type string, payload_digest string, payload_bytes long, refers_to long, target_uri string"
+RECORD = "record_id string, record_type string, payload_digest string, payload_bytes long, refers_to string, target_uri string"
+#: Bytes of archives that one task reads.
+TASK_BYTES = 32 << 20
 
 
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -71,13 +74,15 @@ def parse_record(data: bytes) -> dict:
     A response whose payload doesn't have the size or digest it states is an error."""
     warc, rest = _headers(data)
     http, body = _headers(rest[:int(warc["content-length"])])
-    page = lambda x: int(x.strip("<>").rpartition(":")[2])
-    digest, size, kind = warc["warc-payload-digest"].partition(":")[2], int(http["content-length"]), warc["warc-type"]
-    if kind == "response" and (len(body) != size or base64.b32encode(hashlib.sha1(body).digest()).decode() != digest):
+    kind, size = warc["warc-type"], int(http.get("content-length", len(body)))
+    method, _, stated = warc.get("warc-payload-digest", "").partition(":")
+    digest = stated if kind == "revisit" else base64.b32encode(hashlib.sha1(body).digest()).decode()
+    if kind == "response" and (len(body) != size or method == "sha1" and stated != digest):
         raise ValueError(f"record {warc['warc-record-id']} is damaged")
-    return {"page_id": page(warc["warc-record-id"]), "record_type": kind, "payload_digest": digest,
-            "payload_bytes": size, "refers_to": page(warc["warc-refers-to"]) if kind == "revisit" else None,
-            "target_uri": warc["warc-target-uri"], "payload": body if kind == "response" else None}
+    refers_to = warc.get("warc-refers-to")
+    return {"record_id": warc["warc-record-id"].strip("<>"), "record_type": kind, "payload_digest": digest,
+            "payload_bytes": size, "refers_to": refers_to and refers_to.strip("<>"),
+            "target_uri": warc.get("warc-target-uri"), "payload": body if kind == "response" else None}
 
 
 # ---------------------------------------------------------------- packages
@@ -88,15 +93,30 @@ def build_package(records: list[tuple[int, bytes]]) -> bytes:
     for page_id, record in records:
         packer = zlib.compressobj(3, zlib.DEFLATED, 31)
         member = packer.compress(record) + packer.flush()
-        index.append(f"urn:page:{page_id} {json.dumps({'offset': len(archive), 'length': len(member)})}\n")
+        index.append(f"urn:page:{page_id} {json.dumps({'filename': ARCHIVE, 'offset': len(archive), 'length': len(member)})}\n")
         archive += member
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-        package.writestr(ARCHIVE, bytes(archive))
+        package.writestr(ARCHIVES + ARCHIVE, bytes(archive))
         package.writestr(INDEX, "".join(index))
     return out.getvalue()
 
 
+def indexed_records(read_at: Callable[[int, int], bytes], size: int) -> list[tuple[int, int]]:
+    """Offset and length in a package of each record that an index lists, in order. Index
+    lines end in a JSON object with the archive's name and the record's place in it."""
+    members, found = package_members(read_at, size), set()
+    for name, (at, length) in members.items():
+        if name.startswith("indexes/") and name.endswith((".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")):
+            lines = read_at(at, length)
+            for line in (gzip.decompress(lines) if name.endswith(".gz") else lines).decode().splitlines():
+                if "{" in line and not line.startswith("!"):
+                    place = json.loads(line[line.index("{"):])
+                    archive = members[ARCHIVES + place["filename"].removeprefix(ARCHIVES)]
+                    found.add((archive[0] + int(place["offset"]), int(place["length"])))
+    return sorted(found)
+
+
 def package_members(read_at: Callable[[int, int], bytes], size: int) -> dict[str, tuple[int, int]]:
     """Offset and length of each stored member of a ZIP file, from its central
     directory. ``read_at(offset, length)`` reads a byte range."""
@@ -152,8 +172,9 @@ def write_packages(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
     payload = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("html"),
                         F.sha1(payload.cast("binary")).alias("digest"))
-    latest = (rows.where(F.octet_length("html") >= min_revisit_bytes)
-              .groupBy("digest").agg(F.max("page_id").alias("latest")))
+    # Staged, so that the join can split a payload that very many pages have.
+    latest = staged(rows.where(F.octet_length("html") >= min_revisit_bytes)
+                    .groupBy("digest").agg(F.max("page_id").alias("latest")), "payloads")
     rows = rows.join(latest, "digest", "left").select(
         "page_id", "url", "html", F.when(F.col("latest") > F.col("page_id"), F.col("latest")).alias("refers_to"))
 
@@ -182,53 +203,51 @@ def write_packages(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
 
 
 def read_packages(packages: DataFrame, *, range_bytes: int = 4 << 20) -> DataFrame:
-    """All records of the packages whose paths are in column ``package``:
-    the fields of ``RECORD`` and ``payload``. The indexes are read first; then
-    byte ranges of about ``range_bytes`` are dealt to the executors."""
+    """All indexed records of the packages whose paths are in column ``package``:
+    the fields of ``RECORD`` and ``payload``. A package may hold several archives and indexes.
+
+    The indexes are read first; then byte ranges of about ``range_bytes`` are dealt to as many tasks
+    as their total size asks for. A package that is named twice is read twice; without packages there are no records."""
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch.column("package").to_pylist():
                 store, path = open_store(uri)
                 with store.open_input_file(path) as file:
-                    members = package_members(lambda at, n: file.read_at(n, at), file.size())
-                    base, _ = members[ARCHIVE]
-                    at, length = members[INDEX]
-                    found = [json.loads(line[line.index("{"):]) for line in file.read_at(length, at).decode().splitlines()]
-                rows, start, sizes = [], None, []
-                for x in found:
-                    start = base + x["offset"] if start is None else start
-                    sizes.append(x["length"])
-                    if base + x["offset"] + x["length"] - start >= range_bytes:
-                        rows.append((start, sizes))
-                        start, sizes = None, []
-                if sizes:
-                    rows.append((start, sizes))
+                    places = indexed_records(lambda at, n: file.read_at(n, at), file.size())
+                rows: list[list[tuple[int, int]]] = []
+                for at, n in places:
+                    if not rows or at + n - rows[-1][0][0] > range_bytes:
+                        rows.append([])
+                    rows[-1].append((at, n))
                 yield pa.record_batch({"package": pa.array([uri] * len(rows), pa.string()),
-                                       "start": pa.array([s for s, _ in rows], pa.int64()),
-                                       "sizes": pa.array([x for _, x in rows], pa.list_(pa.int64()))})
+                                       "starts": pa.array([[at for at, _ in r] for r in rows], pa.list_(pa.int64())),
+                                       "sizes": pa.array([[n for _, n in r] for r in rows], pa.list_(pa.int64()))})
 
-    fields = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("payload_digest", pa.string()),
-                        ("payload_bytes", pa.int64()), ("refers_to", pa.int64()), ("target_uri", pa.string()),
+    fields = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("payload_digest", pa.string()),
+                        ("payload_bytes", pa.int64()), ("refers_to", pa.string()), ("target_uri", pa.string()),
                         ("payload", pa.binary())])
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri, start, sizes in zip(*(batch.column(c).to_pylist() for c in ("package", "start", "sizes"))):
+            for uri, starts, sizes in zip(*(batch.column(c).to_pylist() for c in ("package", "starts", "sizes"))):
                 store, path = open_store(uri)
                 with store.open_input_file(path) as file:
-                    data = file.read_at(sum(sizes), start)
-                found, at = [], 0
-                for n in sizes:
-                    found.append(parse_record(zlib.decompress(data[at:at + n], 31)))
-                    at += n
-                yield pa.RecordBatch.from_pylist(found, fields)
-
-    dealt = packages.mapInArrow(ranges, "package string, start long, sizes array<long>")
-    return (dealt.repartition(F.xxhash64("package", "start"))
+                    data = file.read_at(starts[-1] + sizes[-1] - starts[0], starts[0])
+                places = [(at - starts[0], at - starts[0] + n) for at, n in zip(starts, sizes)]
+                yield pa.RecordBatch.from_pylist([parse_record(zlib.decompress(data[a:b], 31) if data[a:a + 2] == b"\x1f\x8b" else data[a:b])
+                                                  for a, b in places], fields)
+
+    dealt = staged(packages.mapInArrow(ranges, "package string, starts array<long>, sizes array<long>"), "ranges")
+    size = dealt.agg(F.sum(F.element_at("starts", -1) + F.element_at("sizes", -1) - F.element_at("starts", 1))).first()[0] or 0
+    # The rows are tiny: without a number of tasks they would all be read by one.
+    tasks = max(size // TASK_BYTES, min(size // range_bytes, dealt.sparkSession.sparkContext.defaultParallelism), 1)
+    return (dealt.repartition(tasks, F.xxhash64("package", F.element_at("starts", 1)))
             .mapInArrow(records, RECORD + ", payload binary"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all web pages into packages, read them back, and list each page's record."""
     packages = write_packages(corpus_table(spark, root, "pages"), scratch_path(spark, "archives"))
-    return read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri")
+    page_id = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return read_packages(packages).select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                          page_id("refers_to").alias("refers_to"), "target_uri")

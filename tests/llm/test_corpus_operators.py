@@ -1,8 +1,10 @@
 """Corpus operators against plain Python versions of the same questions, on
 small made-up texts that include NULL, empty, repeated and very long ones."""
 
+import gzip
 import hashlib
 import io
+import json
 import os
 import re
 import zipfile
@@ -177,6 +179,17 @@ def test_odd_words_get_the_tokenizer_s_ids():
     assert list(coder.encode(odd)) == coder._whole(odd)
 
 
+def test_each_character_gets_the_tokenizer_s_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    characters = [chr(c) for c in range(1 << 16) if not 0xD800 <= c < 0xE000]
+    texts = characters + [f"Ab{c}cd" for c in characters]
+    plain = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    for text, ids, expected in zip(texts, sequence_packing.WordEncoder(path).encode(texts), plain):
+        assert np.frombuffer(ids, "<u4").tolist() == expected.ids, repr(text)
+
+
 def test_lines_on_many_sites_stay_in_one_document_only(spark):
     rows = [(i, f"own line {i}\nshared by all\n\nshared by few" if i < 5 else f"own line {i}\nshared by all", f"s{i}", "x") for i in range(12)]
     rows += [(20, None, "s1", "x"), (21, "", "s1", "x"), (None, "shared by all", "s1", "x")]
@@ -192,10 +205,35 @@ def test_archived_pages_come_back(spark, workdir):
     rows = [(1, "http://a.example/", page), (2, None, page), (3, "http://b.example/ x", None), (4, "u", ""), (5, "u", "é" * 9000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     packages = web_archive.write_packages(pages, f"file://{workdir}/archives", package_bytes=5000)
-    found = {r["page_id"]: r for r in web_archive.read_packages(packages, range_bytes=500).collect()}
+    read = web_archive.read_packages(packages, range_bytes=100)
+    assert read.rdd.getNumPartitions() > 1  # several tasks read, although the index rows are few
+    found = {r["record_id"]: r for r in read.collect()}
+    urn = "urn:page:"
     assert {k: (r["record_type"], r["refers_to"]) for k, r in found.items()} == {
-        1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None)}
-    assert bytes(found[5]["payload"]).decode() == "é" * 9000 and found[1]["payload_bytes"] == len(page)
+        urn + "1": ("revisit", urn + "2"), urn + "2": ("response", None), urn + "3": ("revisit", urn + "4"),
+        urn + "4": ("response", None), urn + "5": ("response", None)}
+    assert bytes(found[urn + "5"]["payload"]).decode() == "é" * 9000 and found[urn + "1"]["payload_bytes"] == len(page)
+    assert web_archive.read_packages(packages.limit(0)).collect() == []
+
+
+def test_packages_of_other_tools_are_read(spark, workdir):
+    """Two archives, numbers as text, an index in order of addresses and records without digest or page number."""
+    def record(name, body):
+        block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    packed, plain = [gzip.compress(record(n, b"<p>" + n.encode())) for n in ("a1", "a2")], record("b1", b"")
+    lines = ["!meta {}"]
+    lines += [f'com,example)/{k} 2020 {json.dumps({"filename": f, "offset": str(at), "length": str(n)})}' for k, f, at, n in (
+        (1, "b.warc", 0, len(plain)), (2, "a.warc.gz", len(packed[0]), len(packed[1])), (3, "a.warc.gz", 0, len(packed[0])))]
+    with zipfile.ZipFile(f"{workdir}/other.wacz", "w") as package:
+        package.writestr("archive/a.warc.gz", b"".join(packed))
+        package.writestr("archive/b.warc", plain)
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(lines).encode()))
+    found = web_archive.read_packages(spark.createDataFrame([(f"file://{workdir}/other.wacz",)], "package string")).collect()
+    assert {(r["record_id"], bytes(r["payload"])) for r in found} == {
+        ("urn:uuid:a1", b"<p>a1"), ("urn:uuid:a2", b"<p>a2"), ("urn:uuid:b1", b"")}
 
 
 def test_large_zip_directories_are_read():
