@@ -2,9 +2,7 @@
 
 The join of reviews to authors is the one large shuffle of the feature job.
 Authors grow with the data, so it is never forced to broadcast. A few authors
-write a large share of all reviews; those hot keys are found with a cheap
-pre-aggregated count and their reviews are spread over several join tasks
-(salting), the matching author rows being copied to each of them.
+write a large share of all reviews; adaptive execution splits theirs over several tasks.
 """
 
 from __future__ import annotations
