@@ -1,8 +1,8 @@
 """Dataset profiles: summaries, histograms, box-plot numbers, correlations,
 missing values and per-class statistics.
 
-Each profile is one aggregation over all requested columns (never a job per
-column) and returns a small long-form table. A value is missing when it is
+Each profile reads its rows once or twice for all requested columns (never a
+job per column) and returns a small long-form table. A value is missing when it is
 NULL or, for floating-point columns, NaN.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revsight.operators.ranks import running_totals
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -53,27 +55,61 @@ def _present_frame(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[present_value(df, c).alias(f"_v{i}") for i, c in enumerate(columns)])
 
 
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, n): how often each value occurs; missing ones are counted as NULL."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), present_value(df, c).alias("value")) for c in columns])
+    return df.select(F.inline_outer(pairs)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, n, upto, total) of the present values: ``upto`` values are no greater, out of ``total``."""
+    ranked = running_totals(value_counts(df, columns).where("value is not null"), "column", ["value"], {"upto": "n"})
+    # One row for each column of the table: always small.
+    return ranked.join(F.broadcast(ranked.groupBy("column").agg(F.max("upto").alias("total"))), "column")
+
+
+def _for_all(df: DataFrame, columns: list[str], stats: DataFrame, counted: str) -> DataFrame:
+    """``stats`` with a row for columns without values, too."""
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return listed.join(F.broadcast(stats), "column", "left").fillna(0, [counted])
+
+
 def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, count, mean, stddev, min, q1, median, q3, max) over present
     values. Quartiles are data values: the smallest v with at least p of the
-    values <= v. They are exact; the quantile aggregate keeps a count per
-    distinct value, so its memory follows the number of distinct values."""
-    pv = _present_frame(df, columns)
-    aggs = []
-    for i, _ in enumerate(columns):
-        v = F.col(f"_v{i}")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"sd{i}"), F.min(v).alias(f"min{i}"),
-                 F.max(v).alias(f"max{i}")]
-        aggs += [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY _v{i})").alias(f"q{j}_{i}")
-                 for j, p in enumerate(QUARTILES)]
-    wide = pv.agg(*aggs)
-    return _unpivot(wide, [F.struct(
-        F.lit(c).alias("column"), F.col(f"n{i}").cast("bigint").alias("count"),
-        F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"),
-        F.col(f"min{i}").alias("min"), F.col(f"q0_{i}").cast("double").alias("q1"),
-        F.col(f"q1_{i}").cast("double").alias("median"), F.col(f"q2_{i}").cast("double").alias("q3"),
-        F.col(f"max{i}").alias("max")) for i, c in enumerate(columns)])
+    values <= v. The rows are read once, to count equal values; the exact ranks
+    of these come from running totals, so no task holds a whole column."""
+    ranks = value_ranks(df, columns)
+    means = ranks.groupBy("column").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"))
+    squares = F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), F.lit(2)))
+    stats = ranks.join(F.broadcast(means), "column").groupBy("column").agg(
+        F.sum("n").alias("count"), F.first("mean").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("stddev"), F.min("value").alias("min"),
+        *[F.min(F.when(F.col("upto") >= p * F.col("total"), F.col("value"))).alias(q) for q, p in zip(("q1", "median", "q3"), QUARTILES)],
+        F.max("value").alias("max"))
+    return _for_all(df, columns, stats, "count")
+
+
+def distribution_drift(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, before_mean, after_mean, before_missing, after_missing, distance): how the values of two tables differ.
+
+    ``distance`` is the greatest difference, over all values, between the shares of present values that are no greater:
+    0 for equal distributions, 1 for separate ranges. Means and distance are NULL without present values, shares of
+    missing values are NULL for a table without rows."""
+    zero = F.lit(0).cast("long")
+    both = (value_counts(before, columns).select("column", "value", F.col("n").alias("before"), zero.alias("after"))
+            .unionAll(value_counts(after, columns).select("column", "value", zero, "n"))
+            .groupBy("column", "value").agg(F.sum("before").alias("before"), F.sum("after").alias("after")))
+    sides, present = ("before", "after"), F.col("value").isNotNull()
+    ranked = running_totals(both, "column", ["value"], {f"{s}_upto": F.when(present, F.col(s)) for s in sides})
+    totals = ranked.groupBy("column").agg(*[F.max(f"{s}_upto").alias(f"{s}_total") for s in sides])
+    share = {s: F.try_divide(F.col(f"{s}_upto"), F.col(f"{s}_total")) for s in sides}
+    stats = ranked.join(F.broadcast(totals), "column").groupBy("column").agg(
+        *[F.try_divide(F.sum(F.col("value") * F.col(s)), F.first(f"{s}_total")).alias(f"{s}_mean") for s in sides],
+        *[F.try_divide(F.sum(F.when(present, 0).otherwise(F.col(s))), F.sum(s)).alias(f"{s}_missing") for s in sides],
+        F.max(F.abs(share["before"] - share["after"])).alias("distance"))
+    listed = before.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return listed.join(F.broadcast(stats), "column", "left")
 
 
 def approx_quantiles(df: DataFrame, columns: list[str],
@@ -156,33 +192,21 @@ def box_stats(df: DataFrame, columns: list[str], whisker: float = 1.5) -> DataFr
     """(column, n, q1, median, q3, lower_whisker, upper_whisker, outliers):
     interpolated quartiles, whiskers at the most extreme values within
     ``whisker`` IQR of the box, and the count of values beyond them."""
-    pv = _present_frame(df, columns)
-    probs = F.array(*[F.lit(p) for p in QUARTILES])
-    qrow = pv.agg(*[F.percentile(f"_v{i}", probs).alias(f"q{i}") for i, _ in enumerate(columns)],
-                  *[F.count(f"_v{i}").alias(f"n{i}") for i, _ in enumerate(columns)]).collect()[0]
-    aggs, structs = [], []
-    for i, c in enumerate(columns):
-        q = qrow[f"q{i}"]
-        n = int(qrow[f"n{i}"])
-        if not n:
-            structs.append(F.struct(F.lit(c).alias("column"), F.lit(0).cast("bigint").alias("n"),
-                                    *[F.lit(None).cast("double").alias(k) for k in
-                                      ("q1", "median", "q3", "lower_whisker", "upper_whisker")],
-                                    F.lit(0).cast("bigint").alias("outliers")))
-            continue
-        q1, med, q3 = (float(x) for x in q)
-        iqr = q3 - q1
-        v = F.col(f"_v{i}")
-        lo_fence, hi_fence = q1 - whisker * iqr, q3 + whisker * iqr
-        aggs += [F.min(F.when(v >= F.lit(lo_fence), v)).alias(f"lw{i}"),
-                 F.max(F.when(v <= F.lit(hi_fence), v)).alias(f"uw{i}"),
-                 F.count_if((v < F.lit(lo_fence)) | (v > F.lit(hi_fence))).alias(f"o{i}")]
-        structs.append(F.struct(F.lit(c).alias("column"), F.lit(n).cast("bigint").alias("n"),
-                                F.lit(q1).alias("q1"), F.lit(med).alias("median"), F.lit(q3).alias("q3"),
-                                F.col(f"lw{i}").alias("lower_whisker"), F.col(f"uw{i}").alias("upper_whisker"),
-                                F.col(f"o{i}").cast("bigint").alias("outliers")))
-    wide = pv.agg(*aggs) if aggs else pv.limit(1).select(F.lit(1).alias("_one"))
-    return _unpivot(wide, structs)
+    ranks, names = value_ranks(df, columns), ("q1", "median", "q3")
+    place = {q: p * (F.col("total") - 1) for q, p in zip(names, QUARTILES)}
+    at = {f"{q}_{side}": F.min(F.when(F.col("upto") > rounded(place[q]), F.col("value")))
+          for q in names for side, rounded in (("low", F.floor), ("high", F.ceil))}
+    box = ranks.groupBy("column", "total").agg(*[v.alias(k) for k, v in at.items()])
+    # Weights of both neighbours, as a place between two values asks for.
+    box = box.select("column", *[(F.col(f"{q}_low") * (1 - place[q] + F.floor(place[q])) + F.col(f"{q}_high") * (place[q] - F.floor(place[q]))).alias(q)
+                                 for q in names])
+    reach, v = whisker * (F.col("q3") - F.col("q1")), F.col("value")
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    stats = ranks.join(F.broadcast(box), "column").groupBy("column", *names).agg(
+        F.sum("n").alias("n"), F.min(F.when(v >= low, v)).alias("lower_whisker"), F.max(F.when(v <= high, v)).alias("upper_whisker"),
+        F.sum(F.when((v < low) | (v > high), F.col("n")).otherwise(0)).alias("outliers"))
+    return _for_all(df, columns, stats, "n").fillna(0, ["outliers"]).select(
+        "column", "n", *names, "lower_whisker", "upper_whisker", "outliers")
 
 
 def pearson(x: Column, y: Column) -> Column:

@@ -41,7 +41,7 @@ def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Quantiles of the delay between writing and arrival of feed rows, and how
     many rows a lateness bound of that size would lose. The delays meet as one
     count for each different number of seconds."""
-    written = F.when(F.col("date").rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\dZ?$"),
+    written = F.when(F.col("date").rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\dZ?\z"),
                      F.concat(F.substring("date", 1, 19), F.lit("Z")).try_cast("timestamp"))
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros(written)) / 1_000_000)
     rows = ReviewTables(spark, root).review_feed().select(delay.alias("delay"))
