@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revsight.operators.ranks import running_totals
+from revsight.session import staged
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -63,7 +64,7 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value, n, upto, total) of the present values: ``upto`` values are no greater, out of ``total``."""
-    ranked = running_totals(value_counts(df, columns).where("value is not null"), "column", ["value"], {"upto": "n"})
+    ranked = staged(running_totals(value_counts(df, columns).where("value is not null"), "column", ["value"], {"upto": "n"}), "ranks")
     # One row for each column of the table: always small.
     return ranked.join(F.broadcast(ranked.groupBy("column").agg(F.max("upto").alias("total"))), "column")
 
