@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from revsight.llm.tables import corpus_table
 from revsight.llm.wordhash import PUNCTUATION, Words, hash_words, row_blocks, shingles, text_buffers
 
+#: Windows of items that are compared with texts at a time, about.
+PIECE = 1 << 21
+
 
 def tile(item_at: np.ndarray, text_at: np.ndarray, size: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (item position, text position, words) from seeds of
@@ -65,47 +68,85 @@ def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashes, rows, np.arange(len(hashes)) - first[rows]
 
 
+class Seeds:
+    """Windows of ``size`` words of the items that are looked for by such windows.
+
+    They are kept twice: in order of hash, to find them in a text, and item by item."""
+
+    def __init__(self, size: int, hashes: np.ndarray, item: np.ndarray, at: np.ndarray, least: np.ndarray):
+        self.size, self.least = size, least
+        self.of_item, self.first = hashes, np.searchsorted(item, np.arange(len(least) + 1))
+        order = np.argsort(hashes, kind="stable")
+        self.hash, self.item, self.at = hashes[order], item[order], at[order]
+
+    def leaks(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item, marked words and number of tiles for each leak into one of the texts."""
+        hashes, rows, at = _windows(words, self.size)
+        hit = np.flatnonzero(self.hash[np.minimum(np.searchsorted(self.hash, hashes), len(self.hash) - 1)] == hashes)
+        hit = hit[np.lexsort((hashes[hit], rows[hit]))]
+        hashes, rows, at = hashes[hit], rows[hit], at[hit]
+        for row, item in self._hopeful(hashes, rows):
+            lo, hi = np.searchsorted(rows, (row, row + 1))
+            wanted = self.of_item[self.first[item]:self.first[item + 1]]
+            left, right = (np.searchsorted(hashes[lo:hi], wanted, side=side) for side in ("left", "right"))
+            tiles = tile(np.repeat(np.arange(len(wanted)), right - left), at[lo + _ranges(left, right)], self.size)
+            if (marked := sum(n for *_, n in tiles)) >= self.least[item]:
+                yield row, item, marked, len(tiles)
+
+    def _hopeful(self, hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Rows and items whose common windows, wherever they stand in the text, cover enough of the item.
+
+        A phrase that many items share brings a text together with all of them; most of these pairs end here. One text
+        has each window of the items at most once, so a piece is never larger than ``PIECE`` or all windows."""
+        once = np.flatnonzero(np.concatenate([[True], (np.diff(rows) != 0) | (hashes[1:] != hashes[:-1])])) if len(rows) else rows
+        rows, left, right = rows[once], *(np.searchsorted(self.hash, hashes[once], side=side) for side in ("left", "right"))
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        before = np.concatenate([[0], np.cumsum(right - left)])
+        ends, lo = np.append(starts[1:], len(rows)), 0
+        while lo < len(starts):
+            hi = max(lo + 1, int(np.searchsorted(before[ends], before[starts[lo]] + PIECE, side="right")))
+            part = slice(starts[lo], ends[hi - 1])
+            seed = _ranges(left[part], right[part])
+            pair = np.repeat(rows[part], (right - left)[part]) * len(self.least) + self.item[seed]
+            order = np.lexsort((self.at[seed], pair))
+            pair, place = pair[order], self.at[seed][order]
+            first = np.flatnonzero(np.diff(pair, prepend=-1))
+            covered = np.minimum(np.diff(place, append=0), self.size)  # words up to the next window
+            covered[np.append(first[1:], len(pair)) - 1] = self.size
+            found = pair[first]
+            enough = np.add.reduceat(covered, first) >= self.least[found % len(self.least)]
+            yield from ((int(p) // len(self.least), int(p) % len(self.least)) for p in found[enough])
+            lo = hi
+
+
+def _ranges(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges from ``left`` to ``right``, one range after another."""
+    times = right - left
+    return np.arange(times.sum()) + np.repeat(left - np.cumsum(times) + times, times)
+
+
 def _matches(docs: DataFrame, items: pa.Table, seed_words: int, min_coverage: float) -> DataFrame:
     """Leaks of one block of items into all documents."""
-    texts = items.column("text").combine_chunks()
-    found = []
-    for lo, _, words in _words(texts):
-        hashes, rows, at = _windows(words, seed_words)
-        found.append((hashes, rows + lo, at, np.diff(words.first)))
-    seeds, seed_item, seed_at, size = (np.concatenate([f[k] for f in found]) for k in range(4))
-    order = np.argsort(seeds, kind="stable")
-    seeds, seed_item, seed_at = seeds[order], seed_item[order], seed_at[order]
+    found = {w: [] for w in range(1, seed_words + 1)}
+    sizes = []
+    for lo, _, words in _words(items.column("text").combine_chunks()):
+        sizes.append(np.diff(words.first))
+        window = np.minimum(sizes[-1], seed_words)  # short items are looked for as a whole
+        for w in np.unique(window[window > 0]).tolist():
+            hashes, rows, at = _windows(words, w)
+            own = window[rows] == w
+            found[w].append((hashes[own], rows[own] + lo, at[own]))
+    size = np.concatenate(sizes)
+    seeds = [Seeds(w, *(np.concatenate(c) for c in zip(*parts)), min_coverage * size) for w, parts in found.items() if parts]
     ids = items.column("item_id").combine_chunks()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, item, marked, tiles = [], [], [], []
-            for lo, _, words in _words(batch.column("text")):
-                hashes, rows, at = _windows(words, seed_words)
-                hit = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)] == hashes)
-                if not len(hit):
-                    continue
-                left, right = np.searchsorted(seeds, hashes[hit]), np.searchsorted(seeds, hashes[hit], side="right")
-                times = right - left
-                text = np.repeat(hit, times)
-                seed = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(left, times)
-                pair = rows[text] * len(size) + seed_item[seed]
-                by_pair = np.argsort(pair, kind="stable")
-                for group in np.split(by_pair, np.flatnonzero(np.diff(pair[by_pair])) + 1):
-                    k = int(seed_item[seed[group[0]]])
-                    least = min_coverage * size[k]
-                    places = seed_at[seed[group]]
-                    window = min(seed_words, int(size[k]))
-                    if len(np.unique(places)) * window < least:  # can't cover enough
-                        continue
-                    chosen = tile(places, at[text[group]], window)
-                    if (covered := sum(n for *_, n in chosen)) >= least:
-                        doc.append(lo + int(rows[text[group[0]]])), item.append(k)
-                        marked.append(covered), tiles.append(len(chosen))
-            yield pa.record_batch([
-                pc.take(batch.column("doc_id"), pa.array(doc, pa.int64())), pc.take(ids, pa.array(item, pa.int64())),
-                pa.array(marked, pa.int64()), pa.array(size[item] if item else [], pa.int64()), pa.array(tiles, pa.int64())],
-                ["doc_id", "item_id", "marked_words", "item_words", "tiles"])
+            leaks = [(lo + row, *leak) for lo, _, words in _words(batch.column("text")) for s in seeds for row, *leak in s.leaks(words)]
+            doc, item, marked, tiles = np.array(leaks, np.int64).reshape(-1, 4).T
+            yield pa.record_batch([pc.take(batch.column("doc_id"), pa.array(doc)), pc.take(ids, pa.array(item)), pa.array(marked),
+                                   pa.array(size[item].astype(np.int64)), pa.array(tiles)],
+                                  ["doc_id", "item_id", "marked_words", "item_words", "tiles"])
 
     kinds = docs.schema["doc_id"].dataType.simpleString(), {"int64": "long", "int32": "int"}.get(str(ids.type), "string")
     return docs.mapInArrow(search, f"doc_id {kinds[0]}, item_id {kinds[1]}, marked_words long, item_words long, tiles long")
@@ -120,8 +161,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
 
     The benchmark is compared in blocks of about ``block_bytes`` of text, each
     sent to all executors; every block is compared with every document. Items
-    of fewer than ``seed_words`` words leak only into texts that consist of
-    the same words. NULL and empty texts or items leak nothing. Rows with
+    of fewer than ``seed_words`` words have leaked where all their words stand in
+    a row, in texts of any length. NULL and empty texts or items leak nothing. Rows with
     equal ids are compared row by row.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

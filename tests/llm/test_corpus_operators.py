@@ -141,10 +141,45 @@ def test_benchmark_items_are_found_in_any_order(spark):
                                  "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "w1 w2"), (10, "...")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["tiles"] for r in benchmark_overlap.benchmark_leaks(docs, items, block_bytes=60).collect()}
-    assert found == {(1, 7): 1, (2, 7): 2, (6, 9): 1}
+    assert found == {(1, 7): 1, (2, 7): 2, (6, 9): 1, (1, 9): 1, (2, 9): 1, (3, 9): 1}
     assert benchmark_overlap.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_leaks_equal_plain_tiling(spark):
+    # Invented items with a common preamble, short ones among them, and texts that hold parts of them in any order.
+    r = np.random.RandomState(9)
+    preamble = [f"read{k}" for k in range(12)]
+    items = [preamble + [f"i{i}w{k}" for k in range(r.randint(3, 30))] for i in range(300)] + [["two", "words"], ["a", "b", "a"], ["i1w0", "i1w1"]]
+    texts = [preamble * 3, [], ["words", "two"], ["x"] * 50 + ["two", "words"] + ["x"] * 50, ["a", "b"] * 9]
+    for i in range(60):
+        own, cut = items[r.randint(len(items))], r.randint(1, 14)
+        texts.append(["x"] * r.randint(9) + own[cut:] + ["y"] + own[:cut] + (own * r.randint(3))[:r.randint(40)])
+
+    def marked(item, text):
+        size, free_item, free_text, total = min(5, len(item)), set(range(len(item))), set(range(len(text))), 0
+        while True:
+            best = (0, 0, 0)
+            for a in range(len(item)):
+                for b in range(len(text)):
+                    n = 0
+                    while a + n in free_item and b + n in free_text and item[a + n] == text[b + n]:
+                        n += 1
+                    best = max(best, (n, -a, -b))
+            n, a, b = best[0], -best[1], -best[2]
+            if n < size:
+                return total
+            free_item -= set(range(a, a + n))
+            free_text -= set(range(b, b + n))
+            total += n
+
+    expected = {(t, i): n for t, text in enumerate(texts) for i, item in enumerate(items)
+                if len(set(item) & set(text)) >= 0.6 * len(set(item)) and (n := marked(item, text)) >= 0.6 * len(item)}
+    docs = spark.createDataFrame([(t, " ".join(text)) for t, text in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["marked_words"] for r in benchmark_overlap.benchmark_leaks(docs, table).collect()}
+    assert found == expected and (3, 300) in found and (2, 300) not in found and len(found) > 40
+
+
 def test_tiles_never_overlap():
     # Words 0-9 of the item stand at 5-14, words 6-15 at 20-29: the second match loses its first four.
     a = [(i, 5 + i) for i in range(8)] + [(6 + i, 20 + i) for i in range(8)]
