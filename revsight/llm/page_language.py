@@ -26,6 +26,8 @@ from revsight.llm.tables import corpus_table, staged
 from revsight.llm.wordhash import row_blocks, text_buffers
 
 BUCKETS = 1 << 14
+#: How many numbers of the text model are looked up at a time.
+PIECE = 1 << 20
 #: Markup that isn't text: scripts, styles, comments, tags and character references.
 MARKUP = r"(?is)<script.*?</script>|<style.*?</style>|<!--.*?-->|<[^>]*>|&#?\w{1,8};"
 
@@ -44,6 +46,19 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
         yield lo, hi, (key[inside] * np.uint32(2654435761)) >> np.uint32(18), at[np.minimum(first, len(key))]
 
 
+def summed_rows(table: np.ndarray, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text the sum of the rows of ``table`` that its keys name. It takes
+    pieces of ``PIECE`` numbers at a time, however long a text is."""
+    sums = np.zeros((len(first) - 1, table.shape[1]))
+    step = max(1, PIECE // table.shape[1])
+    for lo in range(0, len(keys), step):
+        part = table[keys[lo:lo + step]]
+        start, end = np.clip(first[:-1] - lo, 0, len(part)), np.clip(first[1:] - lo, 0, len(part))
+        own = np.flatnonzero(end > start)
+        sums[own] += np.add.reduceat(part, start[own])
+    return sums
+
+
 def fit_text_model(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
                    max_languages: int = 200) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probabilities of trigram buckets in each, counted
@@ -91,10 +106,11 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
     address is NULL or has no host shares the counts of all such pages.
     A language that the text model doesn't know is given to pages that declare
     it, and to others of a host where it is the most frequent such language.
+    Without any known language (no labelled documents) only markup and host
+    count; pages of hosts that declare nothing get a NULL language and probability. Repeated
+    rows are judged, and counted for their host, each on its own.
     """
     n = len(languages)
-    if not n:
-        raise ValueError("the text model knows no language")
     # The last place is for languages that only markup names.
     model = np.ascontiguousarray(np.vstack([text_model, np.full((1, BUCKETS), -np.log(BUCKETS))]).T)
 
@@ -102,8 +118,7 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
         for batch in batches:
             found = np.zeros((batch.num_rows, n + 1))
             for lo, hi, buckets, first in _trigrams(batch.column("text")):
-                sums = np.concatenate([np.zeros((1, n + 1)), np.cumsum(model[buckets], axis=0)])
-                found[lo:hi] = text_weight * (sums[first[1:]] - sums[first[:-1]])
+                found[lo:hi] = text_weight * summed_rows(model, buckets, first)
             found -= found.max(1, keepdims=True)
             evidence = pa.FixedSizeListArray.from_arrays(found.ravel(), n + 1).cast(pa.list_(pa.float64()))
             yield pa.record_batch([batch.column("page_id"), batch.column("host"), batch.column("declared"), evidence],
@@ -118,7 +133,7 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
     read = rows.mapInArrow(likelihood, f"page_id {kind}, host string, declared string, evidence array<double>")
 
     # Text and markup together say what a page looks like on its own; these votes make the priors.
-    names = F.array(*map(F.lit, languages))
+    names = F.array(*map(F.lit, languages)).cast("array<string>")
     right, wrong = float(np.log(declared_trust)), float(np.log((1 - declared_trust) / max(n - 1, 1)))
     place = F.when(F.col("declared") != "", F.coalesce(F.nullif(F.array_position(names, F.col("declared")), F.lit(0)), F.lit(n + 1)))
     own = F.when(place.isNotNull(), F.transform(
@@ -145,7 +160,7 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
         total = F.aggregate(found, F.lit(0.0), lambda a, x: a + x) + smoothing
         return F.zip_with(found, above, lambda x, p: (x + smoothing * p) / total)
 
-    everywhere = read.groupBy("seen").count().collect()  # one row for each place
+    everywhere = read.where("seen is not null").groupBy("seen").count().collect()  # one row for each place
     totals = np.ones(n + 1)
     for r in everywhere:
         totals[r["seen"]] += r["count"]
@@ -163,7 +178,7 @@ def identify_languages(pages: DataFrame, languages: list[str], text_model: np.nd
     found = F.array_position("fused", F.col("best")).cast("int")
     return fused.select(
         "page_id", "host", "declared", F.when(found > n, F.col("other")).otherwise(F.get(names, found - 1)).alias("lang"),
-        (1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))).alias("probability"))
+        F.try_divide(F.lit(1.0), F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))).alias("probability"))
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -342,6 +342,20 @@ def test_page_language_knows_rare_and_only_declared_languages(spark):
     assert [r["lang"] for r in found] == ["pl"] * 5 + ["fr", "en", "en"]
 
 
+def test_page_language_of_long_pages_and_without_a_text_model(spark):
+    r = np.random.RandomState(4)
+    first = np.array([0, 0, 3, 3, 2_500_000, 2_500_007])  # texts of no, few and very many trigrams
+    table, keys = r.rand(50, 3), r.randint(0, 50, first[-1])
+    sums = page_language.summed_rows(table, keys, first)
+    assert np.allclose(sums, [np.bincount(keys[a:b], minlength=50) @ table for a, b in zip(first, first[1:])])
+    none = page_language.fit_text_model(spark.createDataFrame([], "text string, lang string"))
+    rows = [(1, "http://a.test/", '<html lang="pl"><p>dom'), (2, "http://a.test/2", "<p>dom"), (3, "http://b.test/", "<p>dom"), (4, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["lang"] for r in page_language.identify_languages(pages, *none).collect()}
+    assert found == {1: "pl", 2: "pl", 3: None, 4: None}
+    assert page_language.identify_languages(pages.limit(0), *none).collect() == []
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
