@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revsight.functions.text import tokens
+from revsight.session import staged
 
 NUM_BUCKETS = 1 << 18
 DEFAULT_MIN_DF = 80
@@ -79,10 +80,9 @@ def term_document_frequency(df: DataFrame, min_df: int = DEFAULT_MIN_DF,
 def tfidf_terms(df: DataFrame, min_df: int = DEFAULT_MIN_DF, text: str = "text",
                 keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """Exact term-level TF-IDF: (keep..., term, count, tfidf) for each row's
-    terms that reach ``min_df``. Adaptive execution
-    picks the join from the measured size of the vocabulary and splits the
-    partitions of very common terms."""
-    vocab = term_document_frequency(df, min_df, text).select("term", "idf")
+    terms that reach ``min_df``. The vocabulary is stored first: adaptive execution
+    then picks the join by its real size, and can split the rows of very common terms."""
+    vocab = staged(term_document_frequency(df, min_df, text).select("term", "idf"), "vocabulary")
     tc = term_counts(df, keep, text)
     return (tc.join(vocab, "term", "inner")
               .select(*keep, "term", "count", (F.col("count") * F.col("idf")).alias("tfidf")))
